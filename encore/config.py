@@ -49,6 +49,12 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark)}/encore/{name}-{tag}"
 
 
+def checkpointed(df):
+    """``df`` materialized in the checkpoint folder, with its lineage cut."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at the session's checkpoint folder.
 

@@ -59,7 +59,7 @@ ratings AS (
   SELECT user_id, artist_id, rating FROM scaled WHERE rating IS NOT NULL AND isfinite(rating)
 )"""
 
-CATALOG_CTE = ENCODED_CTE + """,
+CATALOG_PART = """
 catalog AS (
   SELECT artist_id, artist_name
   FROM (SELECT artist_id, artist_name,
@@ -68,6 +68,8 @@ catalog AS (
   WHERE rn = 1
 )"""
 
+CATALOG_CTE = ENCODED_CTE + "," + CATALOG_PART
+
 PLAY_LOG_REJECTS_SQL = """
 SELECT line_no, user_sha1, artist_mbid, artist_name, plays,
        CASE WHEN NOT coalesce(regexp_full_match(user_sha1, '[0-9a-f]{40}'), false) THEN 'bad_user'
