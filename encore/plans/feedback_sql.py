@@ -93,3 +93,11 @@ WHERE artist_id IS NOT NULL AND coalesce(isfinite(rating), false)"""
 RATING_POST_REJECTS_SQL = "WITH" + UPLOAD_LINES_CTE + """
 SELECT post_id, line_no, line FROM typed
 WHERE NOT (artist_id IS NOT NULL AND coalesce(isfinite(rating), false))"""
+
+STATS_WITH_FEEDBACK_SQL = "WITH" + FEEDBACK_CTE + """,
+combined AS (
+  SELECT user_id, artist_id, rating FROM ratings
+  UNION ALL
+  SELECT user_id, artist_id, rating FROM resolved
+)
+SELECT artist_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM combined GROUP BY artist_id"""
