@@ -158,19 +158,19 @@ def score_requested_artists(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id", "line_no", "user_id", "artist_id", "artist_name", "score", "n_ratings")
 
 
-def rank_listeners(spark: SparkSession, snap: Snapshot, k: int = LIST_SIZE,
-                   unrated: bool = False, listeners: DataFrame | None = None) -> DataFrame:
-    """Top ``k`` eligible artists per listener by model score.
+def rank_by_factors(ratings: DataFrame, artist_names: DataFrame, user_factors: DataFrame,
+                    artist_factors: DataFrame, k: int = LIST_SIZE, unrated: bool = False,
+                    listeners: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` eligible artists per listener by factor dot product.
 
     Eligible for listener ``u``: in the catalog, with enough rating rows,
     and rated by someone other than ``u`` (``unrated``: not rated by ``u``).
+    Factors are ``id, features`` tables as ``ALSModel`` exposes them;
     ``listeners`` (``user_id``) restricts the listeners ranked.
     """
-    ratings = snap.ratings(spark)
-    eligible = checkpointed(eligible_artists(ratings, snap.catalog(spark)))
-    model = snap.model()
-    items = eligible.join(model.itemFactors.withColumnRenamed("id", "artist_id"), "artist_id")
-    users = model.userFactors.withColumnRenamed("id", "user_id")
+    eligible = checkpointed(eligible_artists(ratings, artist_names))
+    items = eligible.join(artist_factors.withColumnRenamed("id", "artist_id"), "artist_id")
+    users = user_factors.withColumnRenamed("id", "user_id")
     if listeners is not None:
         users = users.join(listeners.select("user_id"), "user_id", "left_semi")
     users = users.join(C.exclusions(ratings, unrated, eligible), "user_id", "left")
@@ -179,6 +179,14 @@ def rank_listeners(spark: SparkSession, snap: Snapshot, k: int = LIST_SIZE,
         "user_id", "artist_id", "artist_name", "score", "n_ratings", "rank")
 
 
+def rank_listeners(spark: SparkSession, snap: Snapshot, k: int = LIST_SIZE,
+                   unrated: bool = False, listeners: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` eligible artists per listener with a snapshot's model."""
+    model = snap.model()
+    return rank_by_factors(snap.ratings(spark), snap.catalog(spark), model.userFactors,
+                           model.itemFactors, k, unrated, listeners)
+
+
 def top_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_SIZE) -> DataFrame:
     """The flagship: 21 best artists per listener; writes the table."""
     recs = rank_listeners(spark, current_snapshot(spark, data_dir), k)
