@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from encore.config import LIST_SIZE, dataset_root
 from encore.functions.expressions import sha1_hex
 from encore.operators import feedback as FB
-from encore.operators import prepare as P
 from encore.operators import tracks as TR
 from encore.plans.model import current_snapshot, rank_listeners
-from encore.plans.prepare import catalog, play_log, training_ratings
+from encore.plans.prepare import catalog, prepared, training_ratings, user_ids
 from encore.sources import roundtrip
 from encore.sources.publish import new_version, publish, read_current, version_path
 from encore.sources.schemas import CATALOG, RATINGS
@@ -22,7 +21,7 @@ from encore.sources.tables import read_table
 def resolve_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """One playable track per keyed artist: US top track, else the first
     track of the first album, else none."""
-    artists = P.artist_dictionary(play_log(spark, data_dir))
+    artists = prepared(spark, data_dir).table(spark, "artists")
     return TR.resolve_track(artists, read_table(spark, data_dir, "top_tracks"),
                             read_table(spark, data_dir, "artist_albums"),
                             read_table(spark, data_dir, "album_tracks"))
@@ -36,7 +35,7 @@ def playlist_with_tracks(spark: SparkSession, data_dir: str, k: int = LIST_SIZE)
     listeners outside the dictionary, or slots beyond a short list, keep
     null artist and track columns.
     """
-    users = P.user_dictionary(play_log(spark, data_dir)).select("user_sha1", "user_id")
+    users = user_ids(spark, data_dir)
     events = FB.feedback_to_rating(read_table(spark, data_dir, "listen_events"))
     slots = (FB.playlist_slots(events).join(users, "user_sha1", "left")
              .withColumn("_rank", (F.col("slot") + 1).cast("int")))
@@ -58,12 +57,12 @@ def pseudonymize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_accounts_to_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with their dense listener id (or null) and play line count."""
-    plays = play_log(spark, data_dir)
-    users = P.user_dictionary(plays).select("user_sha1", "user_id")
-    lines = plays.groupBy("user_sha1").agg(F.count(F.lit(1)).alias("n_lines"))
+    ready = prepared(spark, data_dir)
+    users = ready.table(spark, "users").select("user_sha1", "user_id")
+    lines = ready.table(spark, "scaled").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_lines"))
     return (pseudonymize_accounts(spark, data_dir)
             .join(users, "user_sha1", "left")
-            .join(lines, "user_sha1", "left")
+            .join(lines, "user_id", "left")
             .select("account_id", "user_sha1", "user_id",
                     F.when(F.col("user_id").isNull(), F.lit(0).cast("long"))
                     .otherwise(F.coalesce("n_lines", F.lit(0).cast("long"))).alias("n_lines")))

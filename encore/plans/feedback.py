@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from encore.config import dataset_root
 from encore.operators import feedback as FB
-from encore.operators import prepare as P
 from encore.operators import uploads as U
-from encore.plans.prepare import play_log, training_ratings
+from encore.plans.prepare import catalog, training_ratings, user_ids
 from encore.sources import feedback_files
 from encore.sources.publish import current_version, new_version, publish, read_current, version_path
 from encore.sources.tables import read_table
@@ -21,11 +20,8 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(artist catalog, user dictionary) derived from the play log."""
-    plays = play_log(spark, data_dir)
-    users = P.user_dictionary(plays)
-    names = P.artist_catalog(P.encode_plays(plays, users, P.artist_dictionary(plays)))
-    return names, users
+    """(artist catalog, user dictionary) of the prepared play log."""
+    return catalog(spark, data_dir), user_ids(spark, data_dir)
 
 
 def resolved(spark: SparkSession, data_dir: str) -> DataFrame:

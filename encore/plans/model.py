@@ -24,9 +24,8 @@ from encore.operators import feedback as FB
 from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.operators.ranking import top_k_per_user
-from encore.plans.prepare import catalog, play_log, training_ratings
+from encore.plans.prepare import catalog, prepared, training_ratings, user_ids
 from encore.plans.rank import eligible_artists
-from encore.operators import prepare as P
 from encore.sources.publish import commit_version, new_version, publish, version_path
 from encore.sources.tables import read_table
 
@@ -91,7 +90,7 @@ def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+    return spark.sparkContext.applicationId, prepared(spark, data_dir).path
 
 
 def train(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -102,8 +101,8 @@ def train(spark: SparkSession, data_dir: str) -> Snapshot:
 
 
 def current_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
-    """The snapshot fitted on this dataset in this application, fitting it
-    on first use."""
+    """The snapshot fitted on the current preparation output of this
+    dataset in this application, fitting it on first use."""
     snap = _CURRENT.get(_key(spark, data_dir))
     return snap if snap is not None else train(spark, data_dir)
 
@@ -134,11 +133,8 @@ def score_named(snap: Snapshot, spark: SparkSession, requests: DataFrame) -> Dat
 
 def resolved_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like/dislike events resolved to listener and artist ids."""
-    plays = play_log(spark, data_dir)
-    users = P.user_dictionary(plays)
-    names = P.artist_catalog(P.encode_plays(plays, users, P.artist_dictionary(plays)))
     events = FB.feedback_to_rating(read_table(spark, data_dir, "listen_events"))
-    return FB.resolved_events(events, names, users)
+    return FB.resolved_events(events, catalog(spark, data_dir), user_ids(spark, data_dir))
 
 
 def predict_ratings_named(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +148,7 @@ def score_requested_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every accepted upload line as a request for that artist."""
     snap = current_snapshot(spark, data_dir)
     lines = U.accepted_lines(U.upload_lines(read_table(spark, data_dir, "rating_posts")))
-    users = P.user_dictionary(play_log(spark, data_dir)).select("user_sha1", "user_id")
-    requests = lines.join(users, "user_sha1").select("post_id", "line_no", "user_id", "artist_id")
+    requests = lines.join(user_ids(spark, data_dir), "user_sha1").select("post_id", "line_no", "user_id", "artist_id")
     return score_named(snap, spark, requests).select(
         "post_id", "line_no", "user_id", "artist_id", "artist_name", "score", "n_ratings")
 
@@ -203,11 +198,11 @@ def recommend_for_listener(spark: SparkSession, data_dir: str, user_sha1: str |
                            k: int = LIST_SIZE) -> DataFrame:
     """The next ``k`` artists for one listener given by hashed e-mail; by
     default the first listener of the log.  Unknown hashes give no rows."""
-    plays = play_log(spark, data_dir)
+    users = user_ids(spark, data_dir)
     if user_sha1 is None:
-        user_sha1 = plays.agg(F.min_by("user_sha1", "line_no")).first()[0]
-    who = (P.user_dictionary(plays).where(F.col("user_sha1") == F.lit(user_sha1))
-           .select("user_id"))
+        who = users.where(F.col("user_id") == 0).select("user_id")
+    else:
+        who = users.where(F.col("user_sha1") == F.lit(user_sha1)).select("user_id")
     recs = rank_listeners(spark, current_snapshot(spark, data_dir), k, listeners=who)
     return recs.orderBy("rank")
 
@@ -226,7 +221,7 @@ def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out ratings with ``(7u + 13a) mod 5 = 0``, fit on the rest and
     report the error on held-out rows that both factors cover."""
     ensure_checkpoint_dir(spark)
-    ratings = checkpointed(training_ratings(spark, data_dir))
+    ratings = training_ratings(spark, data_dir)
     held = F.pmod(F.col("user_id").cast("long") * 7 + F.col("artist_id").cast("long") * 13, F.lit(5)) == 0
     train_rows = ratings.where(~held).cache()
     model = als(**block_counts(spark, train_rows.count())).fit(train_rows)

@@ -8,13 +8,17 @@ new version that replaces the previous one atomically.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import dataset_root
 from encore.operators import prepare as P
-from encore.sources.publish import publish
-from encore.sources.tables import read_table
+from encore.sources.publish import commit_version, current_version, new_version, publish, version_path
+from encore.sources.tables import read_table, table_path
+
+PREPARED = "prepared"
 
 
 def play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +30,90 @@ def encoded_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.encode_plays(plays, P.user_dictionary(plays), P.artist_dictionary(plays))
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """One published output of the preparation job: ``users`` and
+    ``artists`` dictionaries, ``scaled`` lines (every play line with its ids
+    and rating), training ``ratings``, the ``catalog`` and the quarantined
+    ``play_log_rejects``, all built from the same play log."""
+    path: str
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/{name}")
+
+
+_PREPARED: dict[tuple[str, str, str], Prepared] = {}
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of the files under ``path``: their count and an
+    order-independent hash of name, length and modification time, computed
+    from file metadata only (file contents are not read)."""
+    row = (spark.read.format("binaryFile").load(path)
+           .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")))
+           .first())
+    return f"{row[0]}:{row[1]}"
+
+
+def build_prepared(spark: SparkSession, data_dir: str) -> Prepared:
+    """Run the preparation job and publish all its tables as one version.
+
+    Dictionaries are written first and read back, so encoding joins stored
+    tables; the encoded, scaled lines are written once and the ratings,
+    catalog and conflicts all start from that table instead of the log.
+    """
+    fingerprint = input_fingerprint(spark, table_path(data_dir, "play_log"))
+    root = dataset_root(spark, data_dir)
+    version = new_version()
+    base = version_path(root, PREPARED, version)
+    plays = play_log(spark, data_dir)
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    users = write(P.user_dictionary(plays), "users")
+    artists = write(P.artist_dictionary(plays), "artists")
+    scaled = write(P.scale_plays(P.encode_plays(plays, users, artists)), "scaled")
+    write(P.ratings_from_scaled(scaled), "ratings")
+    write(P.artist_catalog(scaled), "catalog")
+    write(P.split_valid_plays(plays)[1], "play_log_rejects")
+    commit_version(spark, root, PREPARED, version, source=fingerprint)
+    prepared_data = Prepared(base)
+    _PREPARED[(spark.sparkContext.applicationId, data_dir.rstrip("/"), fingerprint)] = prepared_data
+    return prepared_data
+
+
+def prepared(spark: SparkSession, data_dir: str) -> Prepared:
+    """The published preparation output for the current play log, built on
+    first use.  Downstream jobs read these tables instead of deriving
+    dictionaries and ratings from the raw log again; a changed log (other
+    files, sizes or times) gets a fresh build."""
+    fingerprint = input_fingerprint(spark, table_path(data_dir, "play_log"))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), fingerprint)
+    if key in _PREPARED:
+        return _PREPARED[key]
+    root = dataset_root(spark, data_dir)
+    version = current_version(spark, root, PREPARED, source=fingerprint)
+    if version is None:
+        return build_prepared(spark, data_dir)
+    _PREPARED[key] = Prepared(version_path(root, PREPARED, version))
+    return _PREPARED[key]
+
+
 def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training ratings bag (lazy; nothing is written)."""
-    return P.ratings_from_scaled(P.scale_plays(encoded_plays(spark, data_dir)))
+    """The training ratings bag of the current preparation output."""
+    return prepared(spark, data_dir).table(spark, "ratings")
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist catalog (lazy; nothing is written)."""
-    return P.artist_catalog(encoded_plays(spark, data_dir))
+    """The artist catalog of the current preparation output."""
+    return prepared(spark, data_dir).table(spark, "catalog")
+
+
+def user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_sha1, user_id`` of the current preparation output."""
+    return prepared(spark, data_dir).table(spark, "users").select("user_sha1", "user_id")
 
 
 def ingest_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,42 +160,29 @@ def scaled_plays_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = publish(training_ratings(spark, data_dir), dataset_root(spark, data_dir), "ratings")
+    ratings = P.ratings_from_scaled(P.scale_plays(encoded_plays(spark, data_dir)))
+    path = publish(ratings, dataset_root(spark, data_dir), "ratings")
     return spark.read.parquet(path)
 
 
 def artist_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = publish(catalog(spark, data_dir), dataset_root(spark, data_dir), "artist_catalog")
+    names = P.artist_catalog(encoded_plays(spark, data_dir))
+    path = publish(names, dataset_root(spark, data_dir), "artist_catalog")
     return spark.read.parquet(path)
 
 
 def catalog_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    plays = play_log(spark, data_dir)
-    artists = P.artist_dictionary(plays)
-    encoded = P.encode_plays(plays, P.user_dictionary(plays), artists)
-    return P.catalog_name_conflicts(encoded, artists, P.artist_catalog(encoded))
+    """Artist ids seen with several names, from the prepared lines."""
+    ready = prepared(spark, data_dir)
+    return P.catalog_name_conflicts(ready.table(spark, "scaled"), ready.table(spark, "artists"),
+                                    ready.table(spark, "catalog"))
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole preparation job.
-
-    Writes, in order: both dictionaries; the encoded and scaled lines as an
-    intermediate table (so the log is scanned a bounded number of times and
-    later steps start from stored data, not from a long lineage); the
-    ratings and the catalog from that table; and the quarantine.  Every
-    table is a new published version.  Returns the published ratings.
-    """
-    root = dataset_root(spark, data_dir)
-    plays = play_log(spark, data_dir)
-    users = spark.read.parquet(publish(P.user_dictionary(plays), root, "user_dictionary"))
-    artists = spark.read.parquet(publish(P.artist_dictionary(plays), root, "artist_dictionary"))
-    scaled = P.scale_plays(P.encode_plays(plays, users, artists))
-    scaled = spark.read.parquet(publish(scaled, root, "scaled_plays"))
-    ratings = spark.read.parquet(publish(P.ratings_from_scaled(scaled), root, "ratings"))
-    publish(P.artist_catalog(scaled), root, "artist_catalog")
-    _, rejected = P.split_valid_plays(plays)
-    publish(rejected, root, "play_log_rejects")
-    return ratings
+    """The whole preparation job: publishes dictionaries, scaled lines,
+    ratings, catalog and quarantine together as one new version (a rerun
+    replaces them all) and returns the ratings."""
+    return build_prepared(spark, data_dir).table(spark, "ratings")
 
 
 def _publish_partitioned(df: DataFrame, root: str, name: str, column: str) -> str:

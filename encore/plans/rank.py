@@ -44,13 +44,11 @@ def tag_ratings_with_genre(spark: SparkSession, data_dir: str, genre: int = 1) -
 
 
 def candidate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = checkpointed(training_ratings(spark, data_dir))
-    return C.candidate_pairs(ratings, unrated=False)
+    return C.candidate_pairs(training_ratings(spark, data_dir), unrated=False)
 
 
 def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = checkpointed(training_ratings(spark, data_dir))
-    return C.candidate_pairs(ratings, unrated=True)
+    return C.candidate_pairs(training_ratings(spark, data_dir), unrated=True)
 
 
 def eligible_artists(ratings: DataFrame, artist_names: DataFrame,
@@ -64,7 +62,7 @@ def eligible_artists(ratings: DataFrame, artist_names: DataFrame,
 def stand_in_lists(spark: SparkSession, data_dir: str, k: int, unrated: bool,
                    lists=(0,)) -> tuple[DataFrame, DataFrame]:
     """(ranked rows ``user_id, list_no, artist_id, score, rank``, eligible)."""
-    ratings = checkpointed(training_ratings(spark, data_dir))
+    ratings = training_ratings(spark, data_dir)
     eligible = checkpointed(eligible_artists(ratings, catalog(spark, data_dir)))
     users = (ratings.select("user_id").distinct()
              .join(C.exclusions(ratings, unrated, eligible), "user_id", "left"))

@@ -28,14 +28,26 @@ def version_path(root: str, name: str, version: str) -> str:
     return f"{root}/{name}/v={version}"
 
 
-def commit_version(spark: SparkSession, root: str, name: str, version: str) -> None:
-    record = spark.createDataFrame([(name, version)], "name string, version string")
+_LOG_SCHEMA = "name string, version string, source string"
+
+
+def commit_version(spark: SparkSession, root: str, name: str, version: str,
+                   source: str | None = None) -> None:
+    """Make ``version`` current; ``source`` records what it was built from."""
+    record = spark.createDataFrame([(name, version, source)], _LOG_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/{name}/{_LOG}")
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+def current_version(spark: SparkSession, root: str, name: str, source: str | None = None,
+                    before: str | None = None) -> str | None:
+    """Newest committed version, optionally only among those built from
+    ``source`` or older than ``before``."""
     try:
-        log = spark.read.schema("name string, version string").json(f"{root}/{name}/{_LOG}")
+        log = spark.read.schema(_LOG_SCHEMA).json(f"{root}/{name}/{_LOG}")
+        if source is not None:
+            log = log.where(F.col("source") == source)
+        if before is not None:
+            log = log.where(F.col("version") < before)
         row = log.agg(F.max("version").alias("v")).first()
     except Exception:  # no version was ever committed
         return None

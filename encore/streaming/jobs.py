@@ -35,6 +35,7 @@ from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.plans.feedback import lookups
 from encore.plans.prepare import catalog, training_ratings
+from encore.sources.publish import commit_version, current_version
 from encore.sources.tables import read_stream_table
 
 FEEDBACK_LOG_COLUMNS = ["event_id", "user_id", "artist_id", "rating"]
@@ -67,13 +68,9 @@ def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _store_lookups(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Materialize the catalog and user dictionary the stream joins against."""
-    names, users = lookups(spark, data_dir)
-    names.write.mode("overwrite").parquet(f"{root}/lookups/catalog")
-    users.select("user_sha1", "user_id").write.mode("overwrite").parquet(f"{root}/lookups/users")
-    return (spark.read.parquet(f"{root}/lookups/catalog"),
-            spark.read.parquet(f"{root}/lookups/users"))
+def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored catalog and user dictionary the stream joins against."""
+    return lookups(spark, data_dir)
 
 
 def deduplicated_clicks(events: DataFrame) -> DataFrame:
@@ -119,22 +116,24 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
         previous = _previous_current(bspark, out, batch_id)
         current = FB.upsert_ratings(resolved, previous)
         _write_batch(current, f"{out}/current_ratings", batch_id)
+        commit_version(bspark, out, "current_ratings", _batch_version(batch_id))
         batch.unpersist()
 
     return _run(clicks.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
 
 
+def _batch_version(batch_id: int) -> str:
+    return f"{batch_id:020d}"
+
+
 def _previous_current(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The current-ratings version written by the latest earlier batch."""
-    folder = f"{out}/current_ratings"
-    try:
-        versions = spark.read.parquet(folder).select("batch_id").distinct()
-        latest = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    except Exception:  # no version yet
-        return None
+    """The current-ratings version committed by the latest earlier batch;
+    versions are found in a small version log, never by listing data."""
+    latest = current_version(spark, out, "current_ratings", before=_batch_version(batch_id))
     if latest is None:
         return None
-    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{folder}/batch_id={latest}")
+    return spark.read.schema(CURRENT_SCHEMA).parquet(
+        f"{out}/current_ratings/batch_id={int(latest)}")
 
 
 def current_ratings(spark: SparkSession, out: str) -> DataFrame:
@@ -145,7 +144,7 @@ def current_ratings(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_root(spark, data_dir, "feedback_ingest")
-    names, users = _store_lookups(spark, data_dir, out)
+    names, users = _lookups(spark, data_dir)
     start_feedback_ingest(spark, stream_source(data_dir, "listen_events"), names, users,
                           out).awaitTermination()
     return current_ratings(spark, out)
@@ -183,7 +182,7 @@ def combined_stats(static_ratings: DataFrame, deltas: DataFrame) -> DataFrame:
 
 def stream_artist_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_root(spark, data_dir, "artist_stats")
-    names, users = _store_lookups(spark, data_dir, out)
+    names, users = _lookups(spark, data_dir)
     start_artist_stats(spark, stream_source(data_dir, "listen_events"), names, users,
                        out).awaitTermination()
     deltas = _read_batches(spark, f"{out}/deltas", DELTA_SCHEMA)
@@ -329,7 +328,7 @@ def start_model_refresh(spark: SparkSession, data_dir: str, source: str, names:
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_root(spark, data_dir, "model_refresh")
-    names, users = _store_lookups(spark, data_dir, out)
+    names, users = _lookups(spark, data_dir)
     start_model_refresh(spark, data_dir, stream_source(data_dir, "listen_events"), names, users,
                         out).awaitTermination()
     return _read_batches(spark, f"{out}/lists", REFRESH_SCHEMA)

@@ -73,17 +73,15 @@ def test_odd_tables(spark, odd, module, sql_module, name):
 
 
 def test_prepare_dataset_returns_ratings_and_replaces_tables(spark, small):
-    from encore.config import dataset_root
-    from encore.sources.publish import read_current
-
     first = prepare.prepare_dataset(spark, small).toPandas()
     second = prepare.prepare_dataset(spark, small).toPandas()
     expected = run_sql(small, prepare_sql.PREPARE_RATINGS_SQL)
     assert_same_rows(first, expected)
     assert_same_rows(second, expected)
-    root = dataset_root(spark, small)
-    for name, sql in [("artist_catalog", prepare_sql.ARTIST_CATALOG_SQL),
-                      ("user_dictionary", prepare_sql.USER_DICTIONARY_SQL),
-                      ("artist_dictionary", prepare_sql.ARTIST_DICTIONARY_SQL),
+    ready = prepare.prepared(spark, small)
+    for name, sql in [("catalog", prepare_sql.ARTIST_CATALOG_SQL),
+                      ("users", prepare_sql.USER_DICTIONARY_SQL),
+                      ("artists", prepare_sql.ARTIST_DICTIONARY_SQL),
+                      ("scaled", prepare_sql.SCALED_PLAYS_SQL),
                       ("play_log_rejects", prepare_sql.PLAY_LOG_REJECTS_SQL)]:
-        assert_same_rows(read_current(spark, root, name).toPandas(), run_sql(small, sql))
+        assert_same_rows(ready.table(spark, name).toPandas(), run_sql(small, sql))

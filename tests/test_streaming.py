@@ -51,7 +51,7 @@ def _arrive(files, source):
 def test_feedback_ingest_restart(spark, small, staged):
     base, files, source = staged
     out = os.path.join(base, "out")
-    names, users = S._store_lookups(spark, small, out)
+    names, users = S._lookups(spark, small)
     _arrive(files[:2], source)
     S.start_feedback_ingest(spark, source, names, users, out, max_files_per_trigger=1).awaitTermination()
     _arrive(files[2:], source)
@@ -81,7 +81,7 @@ def test_artist_stats_restart(spark, small, staged):
 
     base, files, source = staged
     out = os.path.join(base, "out")
-    names, users = S._store_lookups(spark, small, out)
+    names, users = S._lookups(spark, small)
     _arrive(files[:3], source)
     S.start_artist_stats(spark, source, names, users, out, max_files_per_trigger=2).awaitTermination()
     _arrive(files[3:], source)
