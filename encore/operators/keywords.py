@@ -32,14 +32,16 @@ def keyword_bubbles(counts: DataFrame) -> DataFrame:
     """``word, folded, n, rank`` by count descending, then folded label, then
     word (code point order)."""
     folded = counts.select("word", ascii_fold(F.col("word")).alias("folded"), "n")
-    return global_rank(folded, [F.col("n").desc(), F.col("folded").asc(), F.col("word").asc()])
+    ranked = global_rank(folded, [F.col("n").desc(), F.col("folded").asc(), F.col("word").asc()])
+    return ranked.select("word", "folded", "n", F.col("rank").cast("int").alias("rank"))
 
 
 def merged_bubbles(bubbles: DataFrame) -> DataFrame:
     """One bubble per non-empty folded label, counts summed."""
     merged = (bubbles.where(F.col("folded") != "")
               .groupBy("folded").agg(F.sum("n").cast("long").alias("n")))
-    return global_rank(merged, [F.col("n").desc(), F.col("folded").asc()])
+    ranked = global_rank(merged, [F.col("n").desc(), F.col("folded").asc()])
+    return ranked.select("folded", "n", F.col("rank").cast("int").alias("rank"))
 
 
 def favorite_keywords(ratings: DataFrame, catalog: DataFrame,

@@ -51,7 +51,7 @@ def sequence_numbers(df: DataFrame, order_col: str, id_col: str,
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
-    """Add a 1-based, gap-free ``rank_col`` by the composite ``order``."""
+    """Add a 1-based, gap-free ``rank_col`` (long) by the composite ``order``."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -66,5 +66,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: a size-bounded broadcast.
     return (ordered.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+            .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
             .drop("_pid", "_pos", "_offset"))

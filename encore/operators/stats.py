@@ -34,8 +34,8 @@ def min_support(stats: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
 def artist_popularity(ratings: DataFrame) -> DataFrame:
     """Artists ranked by rating rows, most first, ties by ascending id."""
     counts = ratings.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    return global_rank(counts, [F.col("n_ratings").desc(), F.col("artist_id").asc()]).select(
-        "artist_id", "n_ratings", "rank")
+    ranked = global_rank(counts, [F.col("n_ratings").desc(), F.col("artist_id").asc()])
+    return ranked.select("artist_id", "n_ratings", F.col("rank").cast("int").alias("rank"))
 
 
 def other_users_ratings(ratings: DataFrame, user_id: int = 0) -> DataFrame:

@@ -113,6 +113,16 @@ def merge_top_k_dedupe(spark: SparkSession, data_dir: str, k: int = LIST_SIZE) -
     return merge_ranked_lists(ranked, k, dedupe=True)
 
 
+DOC_ENTRY = "array<struct<artist_id:int,artist_name:string,score:double,n_ratings:bigint>>"
+
+
+def parse_recommendation_documents(docs: DataFrame) -> DataFrame:
+    """Rows back from ``user_id, doc`` documents, rank taken from array order."""
+    return docs.select("user_id", F.posexplode(F.from_json("doc", DOC_ENTRY)).alias("pos", "e")).select(
+        "user_id", "e.artist_id", "e.artist_name", "e.score", "e.n_ratings",
+        (F.col("pos") + 1).cast("int").alias("rank"))
+
+
 def recommendation_documents(ranked: DataFrame) -> DataFrame:
     """``user_id, doc``: each listener's list as one JSON array in rank order.
     A list holds at most k entries, so collecting it per listener is bounded."""

@@ -73,12 +73,16 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return lookups(spark, data_dir)
 
 
+def clicks(events: DataFrame) -> DataFrame:
+    """Like/dislike clicks with their ratings."""
+    return (events.where(F.col("action").isin("like", "dislike"))
+            .select("event_id", "user_sha1", "session_id", "artist_name",
+                    FB.click_rating().alias("rating")))
+
+
 def deduplicated_clicks(events: DataFrame) -> DataFrame:
     """Like/dislike clicks with redeliveries removed across batches."""
-    rated = (events.where(F.col("action").isin("like", "dislike"))
-             .select("event_id", "user_sha1", "session_id", "artist_name",
-                     FB.click_rating().alias("rating")))
-    return rated.dropDuplicates(["event_id"])
+    return clicks(events).dropDuplicates(["event_id"])
 
 
 # -- feedback ingestion --------------------------------------------------------
@@ -103,8 +107,8 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
     ``feedback_rejects``, and the batch's ratings are merged into the
     previous current-ratings version to form version ``batch_id``.
     """
-    clicks = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                   max_files_per_trigger))
+    rated = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
+                                                  max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
@@ -119,7 +123,7 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
         commit_version(bspark, out, "current_ratings", _batch_version(batch_id))
         batch.unpersist()
 
-    return _run(clicks.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
+    return _run(rated.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
 
 
 def _batch_version(batch_id: int) -> str:
@@ -161,14 +165,14 @@ def start_artist_stats(spark: SparkSession, source: str, names: DataFrame, users
                        out: str, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per batch, the count and exact sum of resolved ratings per artist."""
-    clicks = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                   max_files_per_trigger))
+    rated = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
+                                                  max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         resolved = FB.resolved_events(batch, names, users)
         _write_batch(S.rating_sums(resolved), f"{out}/deltas", batch_id)
 
-    return _run(clicks.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
+    return _run(rated.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
 
 
 def combined_stats(static_ratings: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -227,7 +231,8 @@ def session_slots(clicks: DataFrame, list_length: int = PLAYLIST_LENGTH) -> Data
 
     Events of a session must arrive in ``event_id`` order across batches;
     an event at or below the session's last id is a redelivery and is
-    skipped."""
+    skipped, so the counter state alone removes redeliveries and no
+    per-event deduplication state is kept."""
     return clicks.groupBy("user_sha1", "session_id").applyInPandasWithState(
         _advance_sessions(list_length), SLOT_SCHEMA, SLOT_STATE, "append",
         GroupStateTimeout.NoTimeout)
@@ -236,9 +241,8 @@ def session_slots(clicks: DataFrame, list_length: int = PLAYLIST_LENGTH) -> Data
 def start_playlist_slots(spark: SparkSession, source: str, out: str,
                          trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    clicks = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                   max_files_per_trigger))
-    slots = session_slots(clicks).drop("artist_name", "rating")
+    events = read_stream_table(spark, source, "listen_events", max_files_per_trigger)
+    slots = session_slots(clicks(events)).drop("artist_name", "rating")
     writer = slots.writeStream.format("parquet").option("path", f"{out}/slots").outputMode("append")
     return _run(writer, f"{out}/_checkpoint", trigger)
 
@@ -300,9 +304,8 @@ def start_model_refresh(spark: SparkSession, data_dir: str, source: str, names:
     """
     from encore.plans.model import fit_snapshot, rank_listeners
 
-    clicks = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                   max_files_per_trigger))
-    slots = session_slots(clicks)
+    events = read_stream_table(spark, source, "listen_events", max_files_per_trigger)
+    slots = session_slots(clicks(events))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
