@@ -34,20 +34,30 @@ SNAPSHOT = "model_snapshot"
 
 @dataclass(frozen=True)
 class Snapshot:
+    """A published fit: ``model`` and ``stats`` inside ``path``; the ratings
+    and catalog it used, either inside ``path`` or in an already stored
+    table (a manifest in ``path`` names both locations)."""
     path: str
+    ratings_path: str
+    catalog_path: str
 
     def ratings(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/ratings")
+        return spark.read.parquet(self.ratings_path)
 
     def stats(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.path}/stats")
 
     def catalog(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/catalog")
+        return spark.read.parquet(self.catalog_path)
 
     def model(self) -> ALSModel:
         return ALSModel.load(f"{self.path}/model")
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Snapshot":
+        row = spark.read.json(f"{path}/manifest").first()
+        return Snapshot(path, row["ratings"], row["catalog"])
+
 
 _CURRENT: dict[tuple[str, str], Snapshot] = {}
 
@@ -71,22 +81,32 @@ def block_counts(spark: SparkSession, n_ratings: int, ratings_per_block: int = 4
 
 
 def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
-                 artist_names: DataFrame, name: str = SNAPSHOT) -> Snapshot:
-    """Fit on ``ratings`` and publish ratings, stats, catalog and model."""
+                 artist_names: DataFrame, name: str = SNAPSHOT,
+                 stored_ratings: str | None = None, stored_catalog: str | None = None) -> Snapshot:
+    """Fit on ``ratings`` and publish stats, model and a manifest of the
+    ratings and catalog used.  Tables already stored (``stored_ratings``,
+    ``stored_catalog``) are referenced, not copied; others are written into
+    the snapshot first, so the model is always fitted on stored data."""
     ensure_checkpoint_dir(spark)
     root = dataset_root(spark, data_dir)
     version = new_version()
     base = version_path(root, name, version)
-    ratings.write.mode("overwrite").parquet(f"{base}/ratings")
-    stored = spark.read.parquet(f"{base}/ratings")
+    if stored_ratings is None:
+        stored_ratings = f"{base}/ratings"
+        ratings.write.mode("overwrite").parquet(stored_ratings)
+    if stored_catalog is None:
+        stored_catalog = f"{base}/catalog"
+        artist_names.write.mode("overwrite").parquet(stored_catalog)
+    stored = spark.read.parquet(stored_ratings)
     S.artist_rating_stats(stored).write.mode("overwrite").parquet(f"{base}/stats")
-    artist_names.write.mode("overwrite").parquet(f"{base}/catalog")
     stored = stored.cache()
     model = als(**block_counts(spark, stored.count())).fit(stored)
     model.write().overwrite().save(f"{base}/model")
     stored.unpersist()
+    manifest = spark.createDataFrame([(stored_ratings, stored_catalog)], "ratings string, catalog string")
+    manifest.coalesce(1).write.mode("overwrite").json(f"{base}/manifest")
     commit_version(spark, root, name, version)
-    return Snapshot(base)
+    return Snapshot(base, stored_ratings, stored_catalog)
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -94,8 +114,10 @@ def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def train(spark: SparkSession, data_dir: str) -> Snapshot:
+    ready = prepared(spark, data_dir)
     snap = fit_snapshot(spark, data_dir, training_ratings(spark, data_dir),
-                        catalog(spark, data_dir))
+                        catalog(spark, data_dir), stored_ratings=f"{ready.path}/ratings",
+                        stored_catalog=f"{ready.path}/catalog")
     _CURRENT[_key(spark, data_dir)] = snap
     return snap
 
@@ -213,7 +235,8 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str, k: int = LIST_SIZE
     resolved = resolved_feedback(spark, data_dir)
     ratings = FB.append_ratings(training_ratings(spark, data_dir), resolved)
     snap = fit_snapshot(spark, data_dir, ratings, catalog(spark, data_dir),
-                        name="model_snapshot_with_feedback")
+                        name="model_snapshot_with_feedback",
+                        stored_catalog=f"{prepared(spark, data_dir).path}/catalog")
     return rank_listeners(spark, snap, k)
 
 

@@ -121,3 +121,33 @@ def test_holdout_rmse_counts(spark, small):
     row = M.model_holdout_rmse(spark, small).first()
     assert row.n_heldout >= row.n_scored > 0
     assert np.isfinite(row.rmse)
+
+
+def test_retrain_with_feedback_uses_appended_ratings(spark, small):
+    from conftest import run_sql
+    from encore.config import dataset_root
+    from encore.plans import feedback_sql
+    from encore.sources.publish import current_version, version_path
+
+    recs = M.retrain_with_feedback(spark, small).toPandas()
+    root = dataset_root(spark, small)
+    version = current_version(spark, root, "model_snapshot_with_feedback")
+    snap = M.Snapshot.load(spark, version_path(root, "model_snapshot_with_feedback", version))
+    expected = len(run_sql(small, feedback_sql.APPEND_RATINGS_SQL))
+    assert snap.ratings(spark).count() == expected
+    stats = snap.stats(spark).toPandas()
+    combined = run_sql(small, feedback_sql.STATS_WITH_FEEDBACK_SQL)
+    assert sorted(zip(stats.artist_id, stats.n_ratings)) == \
+        sorted(zip(combined.artist_id, combined.n_ratings))
+    per_user = recs.groupby("user_id")["rank"].apply(list)
+    assert all(ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 21 for ranks in per_user)
+
+
+def test_stream_model_refresh_ranks_boundary_listeners(spark, small):
+    from encore.streaming import jobs as S
+
+    lists = S.stream_model_refresh(spark, small).toPandas()
+    assert len(lists) > 0
+    assert lists["rank"].between(1, 21).all()
+    again = S.stream_model_refresh(spark, small).toPandas()
+    assert len(again) == len(lists)
