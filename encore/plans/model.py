@@ -51,7 +51,8 @@ class Snapshot:
         return spark.read.parquet(self.catalog_path)
 
     def model(self) -> ALSModel:
-        return ALSModel.load(f"{self.path}/model")
+        fitted = _FITTED.get(self.path)
+        return fitted if fitted is not None else ALSModel.load(f"{self.path}/model")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Snapshot":
@@ -60,6 +61,9 @@ class Snapshot:
 
 
 _CURRENT: dict[tuple[str, str], Snapshot] = {}
+# Models fitted in this process, by snapshot path, so a job that has just
+# fitted and saved a model does not read it back.
+_FITTED: dict[str, ALSModel] = {}
 
 
 def als(**overrides) -> ALS:
@@ -103,6 +107,7 @@ def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
     model = als(**block_counts(spark, stored.count())).fit(stored)
     model.write().overwrite().save(f"{base}/model")
     stored.unpersist()
+    _FITTED[base] = model
     manifest = spark.createDataFrame([(stored_ratings, stored_catalog)], "ratings string, catalog string")
     manifest.coalesce(1).write.mode("overwrite").json(f"{base}/manifest")
     commit_version(spark, root, name, version)
