@@ -30,24 +30,38 @@ def feedback_to_rating(events: DataFrame) -> DataFrame:
     return rated.dropDuplicates(["event_id"])
 
 
-def name_index(catalog: DataFrame) -> DataFrame:
-    """``artist_name, artist_id``: the smallest catalog id of each exact name."""
-    return catalog.groupBy("artist_name").agg(F.min("artist_id").alias("artist_id"))
+def name_key(name: F.Column, ignore_case: bool) -> F.Column:
+    return F.lower(name) if ignore_case else name
 
 
-def resolve(feedback: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
+def name_index(catalog: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """``_name_key, artist_id``: the smallest catalog id of each name, compared
+    exactly, or ignoring case when ``ignore_case``."""
+    return (catalog.groupBy(name_key(F.col("artist_name"), ignore_case).alias("_name_key"))
+            .agg(F.min("artist_id").alias("artist_id")))
+
+
+def _with_name_key(feedback: DataFrame, ignore_case: bool) -> DataFrame:
+    return feedback.withColumn("_name_key", name_key(F.col("artist_name"), ignore_case))
+
+
+def resolve(feedback: DataFrame, catalog: DataFrame, users: DataFrame,
+            ignore_case: bool = False) -> DataFrame:
     """Feedback rows with ``artist_id``, ``user_id`` (null when unresolved)
     and ``reason`` (null when both resolved)."""
-    joined = (feedback.join(name_index(catalog), "artist_name", "left")
+    joined = (_with_name_key(feedback, ignore_case)
+              .join(name_index(catalog, ignore_case), "_name_key", "left")
               .join(users.select("user_sha1", "user_id"), "user_sha1", "left"))
     reason = (F.when(F.col("artist_id").isNull(), F.lit("unknown_artist"))
               .when(F.col("user_id").isNull(), F.lit("unknown_user")))
     return joined.withColumn("reason", reason)
 
 
-def resolved_events(feedback: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
+def resolved_events(feedback: DataFrame, catalog: DataFrame, users: DataFrame,
+                    ignore_case: bool = False) -> DataFrame:
     """Feedback whose artist name and listener both resolve, with their ids."""
-    return (feedback.join(name_index(catalog), "artist_name")
+    return (_with_name_key(feedback, ignore_case)
+            .join(name_index(catalog, ignore_case), "_name_key")
             .join(users.select("user_sha1", "user_id"), "user_sha1")
             .select("event_id", "user_id", "session_id", "artist_id", "rating"))
 

@@ -64,6 +64,9 @@ def test_actions_and_redeliveries(spark):
     rejects = {r.event_id: r.reason
                for r in FB.rejected_events(FB.resolve(fb, catalog, users)).collect()}
     assert rejects == {7: "unknown_artist", 8: "unknown_user"}
+    loose = {r.event_id: r.artist_id
+             for r in FB.resolved_events(fb, catalog, users, ignore_case=True).collect()}
+    assert loose == {1: 1, 4: 2, 7: 2}
 
 
 def test_upload_lines(spark):
