@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from encore.config import DISLIKE_RATING, LIKE_RATING, PLAYLIST_LENGTH
 from encore.operators.numbering import sequence_numbers
 
-FEEDBACK_COLUMNS = ["event_id", "user_sha1", "session_id", "artist_name", "rating"]
-
 
 def click_rating() -> F.Column:
     """8 for an exact ``like``, 2 for an exact ``dislike``, else null."""

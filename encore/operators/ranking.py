@@ -33,19 +33,44 @@ MAX_BROADCAST_ITEMS = 2_000_000
 _CELLS_PER_BLOCK = 1 << 22
 
 
-def _order_top_k(scores: np.ndarray, k: int) -> np.ndarray:
-    """Column indices of the k best finite scores, by score descending then
-    index ascending (indices follow ascending artist id)."""
-    valid = np.flatnonzero(np.isfinite(scores))
-    if valid.size == 0:
-        return valid
-    vals = scores[valid]
-    if valid.size > k:
-        threshold = np.partition(vals, valid.size - k)[valid.size - k]
-        keep = vals >= threshold
-        valid, vals = valid[keep], vals[keep]
-    order = np.lexsort((valid, -vals))[:k]
-    return valid[order]
+def _top_k_block(scores: np.ndarray, k: int):
+    """Per row of ``scores``, the k best finite entries by score descending,
+    then column ascending (columns follow ascending artist id).
+
+    Returns flat arrays (row, column, score, rank).  A row's k-th largest
+    value is found with one partition over the block; only entries at or
+    above it (ties included) are sorted, in a single lexsort.
+    """
+    b, n = scores.shape
+    if n > k:
+        threshold = np.partition(scores, n - k, axis=1)[:, n - k]
+        mask = scores >= threshold[:, None]
+    else:
+        mask = np.ones(scores.shape, dtype=bool)
+    mask &= np.isfinite(scores)
+    rows, cols = np.nonzero(mask)
+    vals = scores[rows, cols]
+    order = np.lexsort((cols, -vals, rows))
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]) if rows.size else rows
+    lengths = np.diff(np.r_[starts, rows.size])
+    rank = np.arange(rows.size) - np.repeat(starts, lengths) + 1
+    keep = rank <= k
+    return rows[keep], cols[keep], vals[keep], rank[keep]
+
+
+def _mask_excluded(scores: np.ndarray, excluded, item_ids: np.ndarray) -> None:
+    """Set the score of every excluded (row, artist) pair to minus infinity."""
+    lengths = np.fromiter((0 if ex is None else len(ex) for ex in excluded), dtype=np.int64,
+                          count=len(excluded))
+    if not lengths.sum() or not item_ids.size:
+        return
+    flat = np.concatenate([np.asarray(ex, dtype=np.int64) for ex in excluded
+                           if ex is not None and len(ex)])
+    rows = np.repeat(np.arange(len(excluded)), lengths)
+    pos = np.minimum(np.searchsorted(item_ids, flat), item_ids.size - 1)
+    hit = item_ids[pos] == flat
+    scores[rows[hit], pos[hit]] = -np.inf
 
 
 def _score_block(kind: str, user_ids: np.ndarray, user_feats: np.ndarray | None,
@@ -71,32 +96,19 @@ def _ranker(kind: str, k: int, lists: Sequence[int], items_bc, has_exclusions: b
                 feats = (np.stack(part["features"].to_numpy()).astype(np.float32)
                          if kind == "dot" else None)
                 excluded = part["excluded"].to_numpy() if has_exclusions else None
-                out_u, out_l, out_a, out_s, out_r = [], [], [], [], []
                 for w in lists:
                     scores = _score_block(kind, uids, feats, item_ids, item_feats, w)
-                    if excluded is not None and n_items:
-                        for row, ex in enumerate(excluded):
-                            if ex is not None and len(ex):
-                                ex = np.asarray(ex, dtype=np.int64)
-                                pos = np.minimum(np.searchsorted(item_ids, ex), n_items - 1)
-                                scores[row, pos[item_ids[pos] == ex]] = -np.inf
-                    for row in range(scores.shape[0]):
-                        top = _order_top_k(scores[row], k)
-                        if top.size == 0:
-                            continue
-                        out_u.append(np.full(top.size, uids[row], dtype=np.int64))
-                        out_l.append(np.full(top.size, w, dtype=np.int64))
-                        out_a.append(item_ids[top])
-                        out_s.append(scores[row, top])
-                        out_r.append(np.arange(1, top.size + 1, dtype=np.int64))
-                if out_u:
-                    yield pd.DataFrame({
-                        "user_id": np.concatenate(out_u).astype(np.int32),
-                        "list_no": np.concatenate(out_l).astype(np.int32),
-                        "artist_id": np.concatenate(out_a).astype(np.int32),
-                        "score": np.concatenate(out_s),
-                        "rank": np.concatenate(out_r).astype(np.int32),
-                    })
+                    if excluded is not None:
+                        _mask_excluded(scores, excluded, item_ids)
+                    rows, cols, vals, rank = _top_k_block(scores, k)
+                    if rows.size:
+                        yield pd.DataFrame({
+                            "user_id": uids[rows].astype(np.int32),
+                            "list_no": np.full(rows.size, w, dtype=np.int32),
+                            "artist_id": item_ids[cols].astype(np.int32),
+                            "score": vals,
+                            "rank": rank.astype(np.int32),
+                        })
     return rank_batches
 
 

@@ -4,7 +4,6 @@ current ratings and playlist positions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.config import dataset_root
 from encore.operators import feedback as FB

@@ -38,8 +38,6 @@ from encore.plans.prepare import catalog, prepared, training_ratings
 from encore.sources.publish import commit_version, current_version
 from encore.sources.tables import read_stream_table
 
-FEEDBACK_LOG_COLUMNS = ["event_id", "user_id", "artist_id", "rating"]
-
 
 def stream_source(data_dir: str, name: str) -> str:
     """Stream path of an input table.  The one-character class makes it a

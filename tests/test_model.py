@@ -151,3 +151,25 @@ def test_stream_model_refresh_ranks_boundary_listeners(spark, small):
     assert lists["rank"].between(1, 21).all()
     again = S.stream_model_refresh(spark, small).toPandas()
     assert len(again) == len(lists)
+
+
+def test_block_top_k_matches_brute_force():
+    from encore.operators.ranking import _mask_excluded, _top_k_block
+
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        b, n, k = int(rng.integers(1, 20)), int(rng.integers(0, 40)), int(rng.integers(1, 25))
+        scores = rng.integers(0, 6, size=(b, n)).astype(np.float64) / 2   # many ties
+        ids = np.arange(n, dtype=np.int64) * 3
+        excluded = [None if rng.random() < 0.3 or n == 0 else
+                    list(rng.choice(ids, size=min(n, int(rng.integers(0, 5))), replace=False))
+                    for _ in range(b)]
+        masked = scores.copy()
+        _mask_excluded(masked, np.array(excluded, dtype=object), ids)
+        rows, cols, _, rank = _top_k_block(masked, k)
+        expected = []
+        for r in range(b):
+            banned = set(excluded[r] or [])
+            best = sorted((-scores[r, c], c) for c in range(n) if ids[c] not in banned)[:k]
+            expected += [(r, c, i + 1) for i, (_, c) in enumerate(best)]
+        assert sorted(zip(rows.tolist(), cols.tolist(), rank.tolist())) == sorted(expected)
