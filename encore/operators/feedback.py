@@ -83,6 +83,13 @@ def upsert_ratings(resolved: DataFrame, current: DataFrame | None = None) -> Dat
                            F.col("event_id").alias("last_event_id"))
     if current is not None:
         rows = rows.unionByName(current.select("user_id", "artist_id", "rating", "last_event_id"))
+    return latest_per_pair(rows)
+
+
+def latest_per_pair(rows: DataFrame) -> DataFrame:
+    """Fold ``user_id, artist_id, rating, last_event_id`` rows to the row with
+    the largest event id per pair.  The fold is associative, so partial
+    results (per batch, per file) can be folded again in any grouping."""
     return rows.groupBy("user_id", "artist_id").agg(
         F.max_by("rating", "last_event_id").alias("rating"),
         F.max("last_event_id").alias("last_event_id"))

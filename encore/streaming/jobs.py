@@ -35,7 +35,6 @@ from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.plans.feedback import lookups
 from encore.plans.prepare import catalog, prepared, training_ratings
-from encore.sources.publish import commit_version, current_version
 from encore.sources.tables import read_stream_table
 
 
@@ -102,8 +101,11 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
     """Resolve, log and upsert every click once.
 
     Per batch: resolved events go to ``feedback_log``, unresolved ones to
-    ``feedback_rejects``, and the batch's ratings are merged into the
-    previous current-ratings version to form version ``batch_id``.
+    ``feedback_rejects``, and the batch's latest rating per (listener,
+    artist) to ``current_deltas``.  A batch writes only its own rows, so its
+    cost does not grow with the table; ``current_ratings`` folds the deltas
+    with the same latest-event-wins rule, which gives the same table for any
+    batching.
     """
     rated = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
                                                   max_files_per_trigger))
@@ -115,33 +117,17 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
         _write_batch(FB.feedback_log(resolved), f"{out}/feedback_log", batch_id)
         _write_batch(FB.rejected_events(FB.resolve(batch, names, users)),
                      f"{out}/feedback_rejects", batch_id)
-        previous = _previous_current(bspark, out, batch_id)
-        current = FB.upsert_ratings(resolved, previous)
-        _write_batch(current, f"{out}/current_ratings", batch_id)
-        commit_version(bspark, out, "current_ratings", _batch_version(batch_id))
+        _write_batch(FB.upsert_ratings(resolved), f"{out}/current_deltas", batch_id)
         batch.unpersist()
 
     return _run(rated.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
 
 
-def _batch_version(batch_id: int) -> str:
-    return f"{batch_id:020d}"
-
-
-def _previous_current(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The current-ratings version committed by the latest earlier batch;
-    versions are found in a small version log, never by listing data."""
-    latest = current_version(spark, out, "current_ratings", before=_batch_version(batch_id))
-    if latest is None:
-        return None
-    return spark.read.schema(CURRENT_SCHEMA).parquet(
-        f"{out}/current_ratings/batch_id={int(latest)}")
-
-
 def current_ratings(spark: SparkSession, out: str) -> DataFrame:
-    """The newest current-ratings version of an ingestion stream."""
-    latest = _previous_current(spark, out, 1 << 62)
-    return latest if latest is not None else spark.createDataFrame([], CURRENT_SCHEMA)
+    """Current rating per (listener, artist) of an ingestion stream: the
+    per-batch deltas folded by largest event id."""
+    deltas = _read_batches(spark, f"{out}/current_deltas", CURRENT_SCHEMA)
+    return FB.latest_per_pair(deltas)
 
 
 def stream_feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
