@@ -10,7 +10,8 @@ from encore.operators import feedback as FB
 from encore.operators import uploads as U
 from encore.plans.prepare import catalog, training_ratings, user_ids
 from encore.sources import feedback_files
-from encore.sources.publish import current_version, new_version, publish, read_current, version_path
+from encore.sources.publish import new_version, publish, version_path
+from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_table
 
 
@@ -47,18 +48,27 @@ def feedback_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add resolved events to the durable feedback log, each event once.
-
-    The new log version is the previous one plus the events it does not
-    hold yet, so rerunning the job or replaying redelivered events adds
-    nothing."""
-    root = dataset_root(spark, data_dir)
+    """Append resolved events to the durable feedback log, each event once.
+
+    Each run appends only the events the log does not hold yet (an anti
+    join on ``event_id``, reading that one column of the log) as a new run
+    folder, so rerunning the job or replaying redelivered events adds
+    nothing and a run never rewrites earlier rows.  Returns the whole log.
+    """
+    log_dir = f"{dataset_root(spark, data_dir)}/feedback_log"
     incoming = FB.feedback_log(resolved(spark, data_dir))
-    if current_version(spark, root, "feedback_log") is not None:
-        previous = read_current(spark, root, "feedback_log")
-        incoming = previous.unionByName(incoming.join(previous, "event_id", "left_anti"))
-    path = publish(incoming, root, "feedback_log")
-    return spark.read.parquet(path)
+    existing = _read_log(spark, log_dir)
+    if existing is not None:
+        incoming = incoming.join(existing.select("event_id"), "event_id", "left_anti")
+    incoming.write.mode("overwrite").parquet(f"{log_dir}/run={new_version()}")
+    return _read_log(spark, log_dir)
+
+
+def _read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(FEEDBACK_LOG).parquet(log_dir).select(*FEEDBACK_LOG.fieldNames())
+    except Exception:  # no run has written the log yet
+        return None
 
 
 def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

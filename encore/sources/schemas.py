@@ -89,6 +89,13 @@ CATALOG = T.StructType([
     T.StructField("artist_name", T.StringType()),
 ])
 
+FEEDBACK_LOG = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("user_id", T.IntegerType()),
+    T.StructField("artist_id", T.IntegerType()),
+    T.StructField("rating", T.DoubleType()),
+])
+
 FEEDBACK_LOG_LINE = T.StructType([
     T.StructField("artist_id", T.IntegerType()),
     T.StructField("rating", T.DoubleType()),

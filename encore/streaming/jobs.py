@@ -35,6 +35,7 @@ from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.plans.feedback import lookups
 from encore.plans.prepare import catalog, prepared, training_ratings
+from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_stream_table
 
 
@@ -84,9 +85,7 @@ def deduplicated_clicks(events: DataFrame) -> DataFrame:
 
 # -- feedback ingestion --------------------------------------------------------
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("user_id", T.IntegerType()),
-    T.StructField("artist_id", T.IntegerType()), T.StructField("rating", T.DoubleType())])
+LOG_SCHEMA = FEEDBACK_LOG
 REJECT_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("user_sha1", T.StringType()),
     T.StructField("artist_name", T.StringType()), T.StructField("reason", T.StringType())])
