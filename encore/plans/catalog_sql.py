@@ -1,4 +1,4 @@
-"""Reference SQL for the catalog-side jobs in ``encore.plans.catalog``, over
+"""Plain-SQL statements of the catalog-side jobs in ``encore.plans.catalog``, over
 tables named as the inputs."""
 
 from encore.plans.prepare_sql import ARTIST_CATALOG_SQL, ARTISTS_CTE, PREPARE_RATINGS_SQL, USERS_CTE

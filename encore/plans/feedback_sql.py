@@ -1,4 +1,4 @@
-"""Reference SQL for the feedback and upload jobs in ``encore.plans.feedback``,
+"""Plain-SQL statements of the feedback and upload jobs in ``encore.plans.feedback``,
 over tables named as the inputs."""
 
 from encore.plans.prepare_sql import CATALOG_PART, RATINGS_CTE

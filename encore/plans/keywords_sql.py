@@ -1,4 +1,4 @@
-"""Reference SQL for the keyword jobs in ``encore.plans.keywords`` whose
+"""Plain-SQL statements of the keyword jobs in ``encore.plans.keywords`` whose
 results plain SQL can state (folding needs Unicode NFKD, which DuckDB
 lacks, so the folded jobs are checked against Python instead)."""
 

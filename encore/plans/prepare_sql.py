@@ -1,4 +1,4 @@
-"""Reference SQL for the preparation jobs, over tables named as the inputs.
+"""Plain-SQL statements of the preparation jobs, over tables named as the inputs.
 
 Each constant states in plain SQL what the matching job in
 ``encore.plans.prepare`` returns; the tests run it in DuckDB and compare.

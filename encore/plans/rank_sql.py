@@ -1,4 +1,4 @@
-"""Reference SQL for the statistics, candidate and stand-in ranking jobs in
+"""Plain-SQL statements of the statistics, candidate and stand-in ranking jobs in
 ``encore.plans.rank``, over tables named as the inputs."""
 
 from encore.plans.prepare_sql import CATALOG_PART, RATINGS_CTE
