@@ -15,7 +15,9 @@ WHITE_SPACE_CLASS = (
     "\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
-HEX40 = "^[0-9a-f]{40}$"
+# Exactly 40 lower-case hex digits; \z is the absolute end (Java's $ would
+# also match before a trailing line break).
+HEX40 = "^[0-9a-f]{40}\\z"
 
 
 def words(text: Column) -> Column:

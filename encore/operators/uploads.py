@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from encore.functions.expressions import strip_space
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Field patterns; \z anchors at the absolute end of the field.
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def upload_lines(posts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.functions.expressions import strip_space
 from encore.operators.numbering import global_rank
 from encore.operators.uploads import DECIMAL, INTEGER
 from encore.sources.roundtrip import CSV_OPTIONS
@@ -43,8 +44,9 @@ def _raw_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
 
 def clean_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(``user_id int, artist_id int, rating double``, rejects) from string
-    columns ``user_id, artist_id, rating``; fields are trimmed first."""
-    t = {c: F.trim(F.col(c)) for c in ("user_id", "artist_id", "rating")}
+    columns ``user_id, artist_id, rating``; fields are stripped of white
+    space first."""
+    t = {c: strip_space(F.col(c)) for c in ("user_id", "artist_id", "rating")}
     complete = raw.where((t["user_id"] != "") & (t["artist_id"] != "") & (t["rating"] != ""))
     typed = complete.select(
         "*",
@@ -61,8 +63,8 @@ def clean_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def clean_artists(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(``artist_id int, artist_name string``, rejects) from string columns;
-    the id is trimmed, the name is kept exactly (never trimmed)."""
-    ident = F.trim(F.col("artist_id"))
+    the id is stripped of white space, the name is kept exactly."""
+    ident = strip_space(F.col("artist_id"))
     complete = raw.where((ident != "") & (F.col("artist_name") != ""))
     typed = complete.select("*", F.when(ident.rlike(INTEGER), ident.try_cast("int")).alias("_a"))
     good = typed.where(F.col("_a").isNotNull()).select(F.col("_a").alias("artist_id"),

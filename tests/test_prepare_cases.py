@@ -72,11 +72,13 @@ def test_zero_and_null_baselines_give_null(spark):
 def test_validation_reasons_in_order(spark):
     good = "a" * 40
     lines = [(1, good, "m", "x", 3), (2, good.upper(), "m", "x", None), (3, good, "m", "x", None),
-             (4, good, "m", "x", -1), (5, good[:-1], "m", "x", 0), (6, good, "m", "x", 0)]
+             (4, good, "m", "x", -1), (5, good[:-1], "m", "x", 0), (6, good, "m", "x", 0),
+             (7, good + "\n", "m", "x", 1), (8, " " + good, "m", "x", 1)]
     accepted, rejected = P.split_valid_plays(spark.createDataFrame(lines, PLAY_LOG))
     assert sorted(r.line_no for r in accepted.collect()) == [1, 6]
     assert {r.line_no: r.reason for r in rejected.collect()} == {
-        2: "bad_user", 3: "missing_plays", 4: "negative_plays", 5: "bad_user"}
+        2: "bad_user", 3: "missing_plays", 4: "negative_plays", 5: "bad_user",
+        7: "bad_user", 8: "bad_user"}
 
 
 def test_numbering_is_partition_and_bucket_independent(spark, small):

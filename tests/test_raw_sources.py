@@ -31,7 +31,7 @@ def test_play_log_tsv_keeps_file_order(spark, scratch):
 
 
 def test_clean_ratings_and_artists(spark):
-    rows = [("1", "2", "3.5"), (" 7 ", "2", "4"), ("", "2", "3"), ("1", "", "3"), ("1", "2", None),
+    rows = [("1", "2", "3.5"), (" 7 ", "2\n", "4\r"), ("", "2", "3"), ("1", "", "3"), ("1", "2", None),
             ("x", "2", "3"), ("7.0", "2", "3"), ("1", "2", "nan"), ("1", "2", "1e400")]
     df = spark.createDataFrame(rows, "user_id string, artist_id string, rating string")
     good, bad = raw.clean_ratings(df)
