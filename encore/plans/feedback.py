@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.config import dataset_root
 from encore.operators import feedback as FB
 from encore.operators import uploads as U
-from encore.plans.prepare import catalog, training_ratings, user_ids
+from encore.plans.prepare import prepared, training_ratings
 from encore.sources import feedback_files
 from encore.sources.publish import new_version, publish, version_path
 from encore.sources.schemas import FEEDBACK_LOG
@@ -21,7 +21,9 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(artist catalog, user dictionary) of the prepared play log."""
-    return catalog(spark, data_dir), user_ids(spark, data_dir)
+    ready = prepared(spark, data_dir)
+    return (ready.table(spark, "catalog"),
+            ready.table(spark, "users").select("user_sha1", "user_id"))
 
 
 def resolved(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import dataset_root
 from encore.operators import keywords as K
-from encore.plans.prepare import catalog, training_ratings
+from encore.plans.prepare import prepared
 from encore.sources import roundtrip
 from encore.sources.publish import new_version, version_path
 from encore.sources.tables import read_table
@@ -33,7 +33,8 @@ def keyword_bubbles_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favorite_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.favorite_keywords(training_ratings(spark, data_dir), catalog(spark, data_dir))
+    ready = prepared(spark, data_dir)
+    return K.favorite_keywords(ready.table(spark, "ratings"), ready.table(spark, "catalog"))
 
 
 def scan_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:

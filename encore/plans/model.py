@@ -24,7 +24,7 @@ from encore.operators import feedback as FB
 from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.operators.ranking import top_k_per_user
-from encore.plans.prepare import catalog, prepared, training_ratings, user_ids
+from encore.plans.prepare import prepared, training_ratings, user_ids
 from encore.plans.rank import eligible_artists
 from encore.sources.publish import commit_version, new_version, publish, version_path
 from encore.sources.tables import read_table
@@ -120,8 +120,8 @@ def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 def train(spark: SparkSession, data_dir: str) -> Snapshot:
     ready = prepared(spark, data_dir)
-    snap = fit_snapshot(spark, data_dir, training_ratings(spark, data_dir),
-                        catalog(spark, data_dir), stored_ratings=f"{ready.path}/ratings",
+    snap = fit_snapshot(spark, data_dir, ready.table(spark, "ratings"),
+                        ready.table(spark, "catalog"), stored_ratings=f"{ready.path}/ratings",
                         stored_catalog=f"{ready.path}/catalog")
     _CURRENT[_key(spark, data_dir)] = snap
     return snap
@@ -161,7 +161,9 @@ def score_named(snap: Snapshot, spark: SparkSession, requests: DataFrame) -> Dat
 def resolved_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like/dislike events resolved to listener and artist ids."""
     events = FB.feedback_to_rating(read_table(spark, data_dir, "listen_events"))
-    return FB.resolved_events(events, catalog(spark, data_dir), user_ids(spark, data_dir))
+    ready = prepared(spark, data_dir)
+    return FB.resolved_events(events, ready.table(spark, "catalog"),
+                              ready.table(spark, "users").select("user_sha1", "user_id"))
 
 
 def predict_ratings_named(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,10 +240,11 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str, k: int = LIST_SIZE
     """Append resolved feedback to the training ratings, refit from scratch,
     publish the new snapshot and re-rank every listener on it."""
     resolved = resolved_feedback(spark, data_dir)
-    ratings = FB.append_ratings(training_ratings(spark, data_dir), resolved)
-    snap = fit_snapshot(spark, data_dir, ratings, catalog(spark, data_dir),
+    ready = prepared(spark, data_dir)
+    ratings = FB.append_ratings(ready.table(spark, "ratings"), resolved)
+    snap = fit_snapshot(spark, data_dir, ratings, ready.table(spark, "catalog"),
                         name="model_snapshot_with_feedback",
-                        stored_catalog=f"{prepared(spark, data_dir).path}/catalog")
+                        stored_catalog=f"{ready.path}/catalog")
     return rank_listeners(spark, snap, k)
 
 

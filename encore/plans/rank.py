@@ -14,7 +14,7 @@ from encore.config import LIST_SIZE, MIN_RATINGS, checkpointed, dataset_root
 from encore.operators import candidates as C
 from encore.operators import stats as S
 from encore.operators.ranking import top_k_per_user
-from encore.plans.prepare import catalog, training_ratings
+from encore.plans.prepare import prepared, training_ratings
 from encore.sources.publish import publish
 
 MERGE_LISTS = (0, 1, 2, 3)
@@ -62,8 +62,9 @@ def eligible_artists(ratings: DataFrame, artist_names: DataFrame,
 def stand_in_lists(spark: SparkSession, data_dir: str, k: int, unrated: bool,
                    lists=(0,)) -> tuple[DataFrame, DataFrame]:
     """(ranked rows ``user_id, list_no, artist_id, score, rank``, eligible)."""
-    ratings = training_ratings(spark, data_dir)
-    eligible = checkpointed(eligible_artists(ratings, catalog(spark, data_dir)))
+    ready = prepared(spark, data_dir)
+    ratings = ready.table(spark, "ratings")
+    eligible = checkpointed(eligible_artists(ratings, ready.table(spark, "catalog")))
     users = (ratings.select("user_id").distinct()
              .join(C.exclusions(ratings, unrated, eligible), "user_id", "left"))
     return top_k_per_user(users, eligible, k, kind="stand_in", lists=lists), eligible

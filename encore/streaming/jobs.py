@@ -34,7 +34,7 @@ from encore.operators import feedback as FB
 from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.plans.feedback import lookups
-from encore.plans.prepare import catalog, prepared, training_ratings
+from encore.plans.prepare import prepared, training_ratings
 from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_stream_table
 
@@ -301,10 +301,11 @@ def start_model_refresh(spark: SparkSession, data_dir: str, source: str, names:
             batch.unpersist()
             return
         logged = _read_batches(bspark, f"{out}/feedback_log", LOG_SCHEMA)
-        ratings = FB.append_ratings(training_ratings(bspark, data_dir), logged)
-        snap = fit_snapshot(bspark, data_dir, ratings, catalog(bspark, data_dir),
+        ready = prepared(bspark, data_dir)
+        ratings = FB.append_ratings(ready.table(bspark, "ratings"), logged)
+        snap = fit_snapshot(bspark, data_dir, ratings, ready.table(bspark, "catalog"),
                             name="model_snapshot_streamed",
-                            stored_catalog=f"{prepared(bspark, data_dir).path}/catalog")
+                            stored_catalog=f"{ready.path}/catalog")
         lists = rank_listeners(bspark, snap, k, listeners=boundary)
         _write_batch(lists.withColumn("refresh_batch", F.lit(batch_id).cast("long")),
                      f"{out}/lists", batch_id)
