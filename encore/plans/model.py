@@ -51,8 +51,9 @@ class Snapshot:
         return spark.read.parquet(self.catalog_path)
 
     def model(self) -> ALSModel:
-        fitted = _FITTED.get(self.path)
-        return fitted if fitted is not None else ALSModel.load(f"{self.path}/model")
+        series = self.path.rsplit("/v=", 1)[0]
+        path, fitted = _FITTED.get(series, (None, None))
+        return fitted if path == self.path else ALSModel.load(f"{self.path}/model")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Snapshot":
@@ -61,9 +62,10 @@ class Snapshot:
 
 
 _CURRENT: dict[tuple[str, str], Snapshot] = {}
-# Models fitted in this process, by snapshot path, so a job that has just
-# fitted and saved a model does not read it back.
-_FITTED: dict[str, ALSModel] = {}
+# The latest model fitted in this process per snapshot series, so a job that
+# has just fitted and saved a model does not read it back.  Only the latest
+# is kept: a stream that refits per batch must not accumulate models.
+_FITTED: dict[str, tuple[str, ALSModel]] = {}
 
 
 def als(**overrides) -> ALS:
@@ -107,7 +109,7 @@ def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
     model = als(**block_counts(spark, stored.count())).fit(stored)
     model.write().overwrite().save(f"{base}/model")
     stored.unpersist()
-    _FITTED[base] = model
+    _FITTED[base.rsplit("/v=", 1)[0]] = (base, model)
     manifest = spark.createDataFrame([(stored_ratings, stored_catalog)], "ratings string, catalog string")
     manifest.coalesce(1).write.mode("overwrite").json(f"{base}/manifest")
     commit_version(spark, root, name, version)
