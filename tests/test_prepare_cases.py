@@ -110,3 +110,19 @@ def test_scaled_ratings_are_rounded_half_to_even(spark):
     enc = P.encode_plays(p, P.user_dictionary(p), P.artist_dictionary(p))
     got = {r.line_no: r.rating for r in P.scale_plays(enc).collect()}
     assert got == {1: 10.0, 2: 0.62, 3: 1.88}
+
+
+def test_scaling_and_catalog_ignore_input_partitioning(spark, odd):
+    from encore.plans.prepare import play_log
+
+    def results(log, width):
+        enc = P.encode_plays(log, P.user_dictionary(log, width), P.artist_dictionary(log, width))
+        scaled = sorted(map(tuple, P.scale_plays(enc, "run_head", width).collect()),
+                        key=lambda r: r[0])
+        names = sorted(map(tuple, P.artist_catalog(enc).collect()))
+        return scaled, names
+
+    log = play_log(spark, odd)
+    base = results(log, 1 << 20)
+    shuffled = log.repartition(13, "artist_name").sortWithinPartitions("plays")
+    assert results(shuffled, 997) == base

@@ -89,3 +89,20 @@ def test_artist_stats_restart(spark, small, staged):
     deltas = S._read_batches(spark, f"{out}/deltas", S.DELTA_SCHEMA)
     got = S.combined_stats(training_ratings(spark, small), deltas).toPandas()
     assert_same_rows(got, run_sql(small, feedback_sql.STATS_WITH_FEEDBACK_SQL))
+
+
+def test_rating_posts_restart(spark, small, scratch):
+    table = pq.read_table(os.path.join(small, "rating_posts.parquet")).sort_by("post_id")
+    base = os.path.join(scratch, "stream-uploads")
+    source = os.path.join(base, "source")
+    os.makedirs(source)
+    n = table.num_rows
+    parts = [table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3) for i in range(3)]
+    out = os.path.join(base, "out")
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(source, f"part-{i}.parquet"))
+        S.start_rating_posts(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    accepted = S._read_batches(spark, f"{out}/accepted", S.ACCEPTED_SCHEMA).toPandas()
+    assert_same_rows(accepted, run_sql(small, feedback_sql.PARSE_RATING_POSTS_SQL))
+    rejected = spark.read.parquet(f"{out}/rejected").select("post_id", "line_no", "line").toPandas()
+    assert_same_rows(rejected, run_sql(small, feedback_sql.RATING_POST_REJECTS_SQL))
