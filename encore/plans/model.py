@@ -3,10 +3,11 @@
 The recommender is explicit-feedback ALS from ``pyspark.ml`` with the
 published settings (rank 10, 20 iterations, regularization 0.2 scaled by
 each id's rating count, seed 5).  A fit is published as one *snapshot*: the
-ratings it was fitted on, their per-artist statistics, the catalog and the
-model, written together and made current by a single version record, so a
-reader never pairs a model with other statistics.  Jobs in one application
-share the snapshot of their dataset instead of refitting.
+model, the per-artist statistics of the ratings it was fitted on, and a
+manifest naming those ratings and the catalog (stored tables are referenced,
+new ones written inside the snapshot), made current by a single version
+record, so a reader never pairs a model with other statistics.  Jobs in one
+application share the snapshot of their dataset instead of refitting.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def train(spark: SparkSession, data_dir: str) -> Snapshot:
     snap = fit_snapshot(spark, data_dir, ready.table(spark, "ratings"),
                         ready.table(spark, "catalog"), stored_ratings=f"{ready.path}/ratings",
                         stored_catalog=f"{ready.path}/catalog")
-    _CURRENT[_key(spark, data_dir)] = snap
+    _CURRENT[(spark.sparkContext.applicationId, ready.path)] = snap
     return snap
 
 
