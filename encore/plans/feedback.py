@@ -4,13 +4,14 @@ current ratings and playlist positions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.config import dataset_root
 from encore.operators import feedback as FB
 from encore.operators import uploads as U
 from encore.plans.prepare import prepared, training_ratings
 from encore.sources import feedback_files
-from encore.sources.publish import new_version, publish, version_path
+from encore.sources.publish import new_version, publish, publish_partitioned, version_path
 from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_table
 
@@ -36,12 +37,17 @@ def feedback_to_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_artist_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolved feedback; unresolved events are published as rejects."""
+    """Resolved feedback.  One pass resolves every click and writes the
+    resolution partitioned by status; the unresolved part is the rejects
+    table, the resolved part is returned."""
     names, users = lookups(spark, data_dir)
-    events = clicks(spark, data_dir)
-    root = dataset_root(spark, data_dir)
-    publish(FB.rejected_events(FB.resolve(events, names, users)), root, "feedback_rejects")
-    return FB.resolved_events(events, names, users)
+    resolution = FB.resolve(clicks(spark, data_dir), names, users).withColumn(
+        "status", F.when(F.col("reason").isNull(), "resolved").otherwise("rejected"))
+    path = publish_partitioned(resolution, dataset_root(spark, data_dir), "feedback_resolution",
+                               "status")
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("status") == "resolved").select(
+        "event_id", "user_id", "session_id", "artist_id", "rating")
 
 
 def feedback_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +102,12 @@ def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_rating_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted upload lines; the malformed ones go to a quarantine table."""
-    lines = upload_lines(spark, data_dir)
-    publish(U.rejected_lines(lines), dataset_root(spark, data_dir), "rating_post_rejects")
-    return U.accepted_lines(lines)
+    """Accepted upload lines.  One pass parses every body and writes the
+    accepted and malformed lines partitioned by status; the malformed part
+    is the quarantine table."""
+    lines = upload_lines(spark, data_dir).where(F.col("status") != "dropped")
+    path = publish_partitioned(lines, dataset_root(spark, data_dir), "rating_post_lines", "status")
+    return U.accepted_lines(spark.read.parquet(path))
 
 
 def rating_post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

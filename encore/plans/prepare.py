@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from encore.config import dataset_root
 from encore.operators import prepare as P
-from encore.sources.publish import commit_version, current_version, new_version, publish, version_path
+from encore.sources.publish import (commit_version, current_version, new_version, publish,
+                                    publish_partitioned, version_path)
 from encore.sources.tables import read_table, table_path
 
 PREPARED = "prepared"
@@ -124,7 +125,7 @@ def ingest_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = plays.select(*P.PLAY_COLUMNS, P.reject_reason().alias("reason")).withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
     root = dataset_root(spark, data_dir)
-    path = _publish_partitioned(tagged, root, "play_log_ingest", "status")
+    path = publish_partitioned(tagged, root, "play_log_ingest", "status")
     clean = spark.read.parquet(path).where(F.col("status") == "accepted")
     return clean.select(*P.PLAY_COLUMNS)
 
@@ -183,13 +184,3 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, catalog and quarantine together as one new version (a rerun
     replaces them all) and returns the ratings."""
     return build_prepared(spark, data_dir).table(spark, "ratings")
-
-
-def _publish_partitioned(df: DataFrame, root: str, name: str, column: str) -> str:
-    from encore.sources.publish import commit_version, new_version, version_path
-
-    version = new_version()
-    path = version_path(root, name, version)
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
-    commit_version(df.sparkSession, root, name, version)
-    return path

@@ -63,6 +63,17 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
     return version_path(root, name, version)
 
 
+def publish_partitioned(df: DataFrame, root: str, name: str, column: str) -> str:
+    """``publish`` with the table partitioned by ``column``, so several
+    outputs of one pass (accepted and quarantined rows) are written once and
+    read back with partition pruning."""
+    version = new_version()
+    path = version_path(root, name, version)
+    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    commit_version(df.sparkSession, root, name, version)
+    return path
+
+
 def read_current(spark: SparkSession, root: str, name: str, schema=None,
                  fmt: str = "parquet") -> DataFrame:
     version = current_version(spark, root, name)
