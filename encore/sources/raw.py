@@ -24,17 +24,36 @@ RAW_PLAY_LINE = T.StructType([f for f in PLAY_LOG.fields if f.name != "line_no"]
 
 def read_play_log_tsv(spark: SparkSession, path: str) -> DataFrame:
     """The raw play log as TSV (listener hash, artist key, artist name, plays),
-    every tab a separator and no quoting, with a 0-based ``line_no`` in file
+    read as text lines split on every tab (no quoting; fields past the
+    fourth are ignored), with a 0-based ``line_no`` in file
     order: lines are ranked by (file path, start of the file split, position
-    in the split), with a distributed rank rather than a global window."""
-    lines = (spark.read.schema(RAW_PLAY_LINE).option("sep", "\t").option("quote", "")
-             .option("header", "false").csv(path))
-    keyed = lines.select("*", F.col("_metadata.file_path").alias("_file"),
+    in the split), with a distributed rank rather than a global window.
+
+    TSV cannot tell an empty field from a missing one: empty names stay
+    empty strings, an empty artist key becomes null (the blank key), and an
+    empty or non-numeric play count becomes null.
+    """
+    fields = F.split(F.col("value"), "\t", -1)
+    lines = spark.read.text(path).select(
+        *(F.get(fields, i).alias(name) for i, name in enumerate(RAW_PLAY_LINE.fieldNames())),
+        "_metadata")
+    keyed = lines.select(*RAW_PLAY_LINE.fieldNames(),
+                         F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.file_block_start").alias("_start"),
                          F.monotonically_increasing_id().alias("_pos"))
     ranked = global_rank(keyed, [F.col("_file"), F.col("_start"), F.col("_pos")], "_line")
-    return ranked.select((F.col("_line") - 1).alias("line_no"),
-                         "user_sha1", "artist_mbid", "artist_name", "plays")
+    return ranked.select((F.col("_line") - 1).alias("line_no"), "user_sha1",
+                         F.when(F.col("artist_mbid") != "", F.col("artist_mbid")).alias("artist_mbid"),
+                         "artist_name", F.col("plays").try_cast("long").alias("plays"))
+
+
+def convert_play_log_tsv(spark: SparkSession, tsv_path: str, out_dir: str) -> str:
+    """Convert a raw TSV play log into the ``play_log`` input table under
+    ``out_dir`` (``<out_dir>/play_log.parquet``), keeping file order as
+    ``line_no``.  Returns the table path."""
+    path = f"{out_dir.rstrip('/')}/play_log.parquet"
+    read_play_log_tsv(spark, tsv_path).write.mode("overwrite").parquet(path)
+    return path
 
 
 def _raw_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:

@@ -51,3 +51,22 @@ def test_recommendation_documents_round_trip(spark, small):
     expected = sorted(map(tuple, ranked.select("user_id", "artist_id", "artist_name", "score",
                                                 "n_ratings", "rank").collect()))
     assert back == expected
+
+
+def test_convert_play_log_tsv_round_trip(spark, scratch, small):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(small, "play_log.parquet")).sort_by("line_no").to_pylist()
+    rows = [r for r in table if not any(c in (r["artist_name"] or "") for c in "\t\n\r")]
+    folder = os.path.join(scratch, "tsv-log")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "log.tsv"), "w", encoding="utf-8") as f:
+        for r in rows:
+            plays = "" if r["plays"] is None else str(r["plays"])
+            f.write(f"{r['user_sha1']}\t{r['artist_mbid'] or ''}\t{r['artist_name']}\t{plays}\n")
+    out = os.path.join(scratch, "converted")
+    raw.convert_play_log_tsv(spark, folder, out)
+    back = spark.read.parquet(os.path.join(out, "play_log.parquet")).orderBy("line_no").collect()
+    assert [r.line_no for r in back] == list(range(len(rows)))
+    assert [(r.user_sha1, r.artist_mbid or None, r.artist_name, r.plays) for r in back] == \
+        [(r["user_sha1"], r["artist_mbid"] or None, r["artist_name"], r["plays"]) for r in rows]
