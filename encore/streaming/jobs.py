@@ -35,6 +35,7 @@ from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.plans.feedback import lookups
 from encore.plans.prepare import prepared, training_ratings
+from encore.sources.publish import commit_version, current_version
 from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_stream_table
 
@@ -54,11 +55,16 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def _read_batches(spark: SparkSession, folder: str, schema: T.StructType,
+                  with_batch: bool = False) -> DataFrame:
+    """Every batch written under ``folder`` (``batch_id`` kept on request)."""
+    columns = schema.fieldNames() + (["batch_id"] if with_batch else [])
     try:
-        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+        return spark.read.schema(schema).parquet(folder).select(*columns)
     except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+        empty = T.StructType(schema.fields + ([T.StructField("batch_id", T.LongType())]
+                                              if with_batch else []))
+        return spark.createDataFrame([], empty)
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -124,9 +130,31 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
 
 def current_ratings(spark: SparkSession, out: str) -> DataFrame:
     """Current rating per (listener, artist) of an ingestion stream: the
-    per-batch deltas folded by largest event id."""
-    deltas = _read_batches(spark, f"{out}/current_deltas", CURRENT_SCHEMA)
-    return FB.latest_per_pair(deltas)
+    latest compaction (if any) plus the deltas of later batches, folded by
+    largest event id."""
+    deltas = _read_batches(spark, f"{out}/current_deltas", CURRENT_SCHEMA, with_batch=True)
+    upto = current_version(spark, out, "current_compacted")
+    if upto is None:
+        return FB.latest_per_pair(deltas.drop("batch_id"))
+    compacted = spark.read.schema(CURRENT_SCHEMA).parquet(
+        f"{out}/current_compacted/upto={int(upto)}")
+    newer = deltas.where(F.col("batch_id") > int(upto)).drop("batch_id")
+    return FB.latest_per_pair(compacted.unionByName(newer))
+
+
+def compact_current_ratings(spark: SparkSession, out: str) -> int | None:
+    """Fold every delta written so far into one current-ratings table, so
+    later reads start from it and fold only newer batches.  Deltas are kept;
+    returns the last batch id folded, or None when there is nothing."""
+    deltas = _read_batches(spark, f"{out}/current_deltas", CURRENT_SCHEMA, with_batch=True)
+    upto = deltas.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    folded = current_ratings(spark, out)
+    version = f"{int(upto):020d}"
+    folded.write.mode("overwrite").parquet(f"{out}/current_compacted/upto={int(upto)}")
+    commit_version(spark, out, "current_compacted", version)
+    return int(upto)
 
 
 def stream_feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

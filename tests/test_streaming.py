@@ -52,12 +52,15 @@ def test_feedback_ingest_restart(spark, small, staged):
     base, files, source = staged
     out = os.path.join(base, "out")
     names, users = S._lookups(spark, small)
+    expected = run_sql(small, feedback_sql.UPSERT_RATINGS_SQL)
     _arrive(files[:2], source)
     S.start_feedback_ingest(spark, source, names, users, out, max_files_per_trigger=1).awaitTermination()
+    assert S.compact_current_ratings(spark, out) is not None
     _arrive(files[2:], source)
     S.start_feedback_ingest(spark, source, names, users, out, max_files_per_trigger=1).awaitTermination()
-    assert_same_rows(S.current_ratings(spark, out).toPandas(),
-                     run_sql(small, feedback_sql.UPSERT_RATINGS_SQL))
+    assert_same_rows(S.current_ratings(spark, out).toPandas(), expected)
+    S.compact_current_ratings(spark, out)
+    assert_same_rows(S.current_ratings(spark, out).toPandas(), expected)
     log = S._read_batches(spark, f"{out}/feedback_log", S.LOG_SCHEMA).toPandas()
     assert_same_rows(log, run_sql(small, feedback_sql.APPEND_FEEDBACK_LOG_SQL))
     rejects = S._read_batches(spark, f"{out}/feedback_rejects", S.REJECT_SCHEMA).toPandas()
