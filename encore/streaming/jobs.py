@@ -219,20 +219,26 @@ def _advance_sessions(list_length: int):
     def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user_sha1, session_id = key
         n, last = state.get if state.exists else (0, -1)
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = (rows.sort_values("event_id").drop_duplicates("event_id"))
-        rows = rows[rows["event_id"] > last]
-        if rows.empty:
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        ids = rows["event_id"].to_numpy(dtype=np.int64)
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        # Drop redeliveries: ids already counted, and repeats within the batch.
+        keep = (ids > last) & np.r_[True, ids[1:] != ids[:-1]]
+        if not keep.any():
             return
-        positions = n + np.arange(1, len(rows) + 1, dtype=np.int64)
-        state.update((int(positions[-1]), int(rows["event_id"].iloc[-1])))
+        picked = order[keep]
+        ids = ids[keep]
+        positions = n + np.arange(1, ids.size + 1, dtype=np.int64)
+        state.update((int(positions[-1]), int(ids[-1])))
         yield pd.DataFrame({
-            "event_id": rows["event_id"].to_numpy(dtype=np.int64),
+            "event_id": ids,
             "user_sha1": user_sha1, "session_id": session_id,
             "n": positions, "list_no": (positions - 1) // list_length,
             "slot": ((positions - 1) % list_length).astype(np.int32),
-            "artist_name": rows["artist_name"].to_numpy(),
-            "rating": rows["rating"].to_numpy(dtype=np.float64),
+            "artist_name": rows["artist_name"].to_numpy()[picked],
+            "rating": rows["rating"].to_numpy(dtype=np.float64)[picked],
         })
     return advance
 
