@@ -6,10 +6,15 @@ that a replayed micro-batch changes nothing:
 
 * ``foreachBatch`` writers put each batch's rows under ``batch_id=<id>`` and
   overwrite exactly that folder, so a retried batch replaces its own output;
-* redelivered feedback events are dropped by a streaming deduplication on
-  ``event_id`` whose state lives in the checkpoint, so a copy arriving in a
-  later batch is still recognised after a restart;
-* playlist counters are per-session state of ``applyInPandasWithState``.
+* in the ingestion and statistics streams, redelivered feedback events are
+  dropped by a streaming deduplication on ``event_id`` whose state lives in
+  the checkpoint, so a copy arriving in a later batch is still recognised
+  after a restart;
+* playlist counters are per-session state of ``applyInPandasWithState``;
+  since clicks arrive in ``event_id`` order, an id at or below a session's
+  last one is a redelivery, so the counters alone skip copies;
+* current ratings are per-batch upsert deltas, folded on read and
+  compacted on demand.
 
 Each ``stream_*`` job runs with ``availableNow`` (process what has arrived,
 then stop) and returns the final table; running it again resumes from the
