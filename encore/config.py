@@ -10,6 +10,7 @@ folder under the output root when the session names none.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import os
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     fallback = f"{output_root(spark)}/encore/_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback
+
+
+def code_tag(*modules) -> str:
+    """Short hash of the source of ``modules``: outputs cached across runs
+    (the prepared tables, stream checkpoints) are keyed by it, so a change
+    to the code that builds them gets a fresh build instead of a stale one."""
+    digest = hashlib.sha1()
+    for module in modules:
+        digest.update(inspect.getsource(module).encode("utf-8"))
+    return digest.hexdigest()[:10]

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.config import dataset_root
+from encore.config import code_tag, dataset_root
+from encore.functions import expressions
+from encore.operators import numbering
 from encore.operators import prepare as P
 from encore.sources.publish import (commit_version, current_version, new_version, publish,
                                     publish_partitioned, version_path)
@@ -44,16 +46,18 @@ class Prepared:
 
 
 _PREPARED: dict[tuple[str, str, str], Prepared] = {}
+_PREPARE_CODE = code_tag(P, numbering, expressions)
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of the files under ``path``: their count and an
-    order-independent hash of name, length and modification time, computed
-    from file metadata only (file contents are not read)."""
+    """Identity of the files under ``path`` and of the preparation code:
+    the file count, an order-independent hash of name, length and
+    modification time (from file metadata only; contents are not read), and
+    a hash of the code that builds the prepared tables."""
     row = (spark.read.format("binaryFile").load(path)
            .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")))
            .first())
-    return f"{row[0]}:{row[1]}"
+    return f"{row[0]}:{row[1]}:{_PREPARE_CODE}"
 
 
 def build_prepared(spark: SparkSession, data_dir: str) -> Prepared:

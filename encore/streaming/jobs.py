@@ -24,6 +24,7 @@ functions take explicit paths and a trigger for long-running use.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from encore.config import LIST_SIZE, PLAYLIST_LENGTH, dataset_root
+from encore.config import LIST_SIZE, PLAYLIST_LENGTH, code_tag, dataset_root
 from encore.operators import feedback as FB
 from encore.operators import stats as S
 from encore.operators import uploads as U
@@ -53,7 +54,10 @@ def stream_source(data_dir: str, name: str) -> str:
 
 
 def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{dataset_root(spark, data_dir)}/streams/{job}"
+    """Output and checkpoint folder of a stream; a change to the stream or
+    feedback code starts a fresh checkpoint instead of resuming an
+    incompatible one."""
+    return f"{dataset_root(spark, data_dir)}/streams/{job}-{_STREAM_CODE}"
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -359,3 +363,6 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     start_model_refresh(spark, data_dir, stream_source(data_dir, "listen_events"), names, users,
                         out).awaitTermination()
     return _read_batches(spark, f"{out}/lists", REFRESH_SCHEMA)
+
+
+_STREAM_CODE = code_tag(sys.modules[__name__], FB, U, S)
