@@ -93,9 +93,26 @@ def clicks(events: DataFrame) -> DataFrame:
                     FB.click_rating().alias("rating")))
 
 
-def deduplicated_clicks(events: DataFrame) -> DataFrame:
-    """Like/dislike clicks with redeliveries removed across batches."""
-    return clicks(events).dropDuplicates(["event_id"])
+def deduplicated_clicks(events: DataFrame, horizon: int | None = None) -> DataFrame:
+    """Like/dislike clicks with redeliveries removed across batches.
+
+    By default every seen ``event_id`` stays in state (exact for any
+    arrival order).  With ``horizon`` the feed is taken to arrive in
+    ``event_id`` order: ``event_id`` serves as event time with a watermark
+    ``horizon`` ids behind the largest seen, so state for older ids expires.
+    That is exact while every copy arrives within ``horizon`` ids of the
+    newest event; an older copy is dropped as late, which is also right for
+    a copy.
+    """
+    rated = clicks(events)
+    if horizon is None:
+        return rated.dropDuplicates(["event_id"])
+    # Shifted so that every id lies after the initial watermark (the epoch).
+    order_time = F.timestamp_seconds(F.col("event_id") + F.lit(1 << 40))
+    return (rated.withColumn("_order", order_time)
+            .withWatermark("_order", f"{int(horizon)} seconds")
+            .dropDuplicatesWithinWatermark(["event_id"])
+            .drop("_order"))
 
 
 # -- feedback ingestion --------------------------------------------------------
@@ -111,7 +128,8 @@ CURRENT_SCHEMA = T.StructType([
 
 def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, users: DataFrame,
                           out: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          dedupe_horizon: int | None = None) -> StreamingQuery:
     """Resolve, log and upsert every click once.
 
     Per batch: resolved events go to ``feedback_log``, unresolved ones to
@@ -122,7 +140,7 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
     batching.
     """
     rated = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                  max_files_per_trigger))
+                                                  max_files_per_trigger), dedupe_horizon)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
@@ -183,10 +201,11 @@ DELTA_SCHEMA = T.StructType([
 
 def start_artist_stats(spark: SparkSession, source: str, names: DataFrame, users: DataFrame,
                        out: str, trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       dedupe_horizon: int | None = None) -> StreamingQuery:
     """Per batch, the count and exact sum of resolved ratings per artist."""
     rated = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                  max_files_per_trigger))
+                                                  max_files_per_trigger), dedupe_horizon)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         resolved = FB.resolved_events(batch, names, users)
