@@ -33,14 +33,20 @@ def first_album_track(album_tracks: DataFrame) -> DataFrame:
 
 
 def resolve_track(artists: DataFrame, top_tracks: DataFrame, albums: DataFrame,
-                  album_tracks: DataFrame, market: str = DEFAULT_MARKET) -> DataFrame:
-    """``artist_id, artist_mbid, track_id, source`` for every artist with a key."""
+                  album_tracks: DataFrame, market: str = DEFAULT_MARKET,
+                  url_prefix: str | None = None) -> DataFrame:
+    """``artist_id, artist_mbid, track_id, source`` for every artist with a
+    key; with ``url_prefix`` also ``track_url`` (prefix + track id, null
+    when no track was chosen)."""
     keyed = artists.where(F.col("artist_mbid").isNotNull()).select("artist_id", "artist_mbid")
     album_pick = first_album(albums).join(first_album_track(album_tracks), "album_id", "left")
     chosen = (keyed.join(first_market_track(top_tracks, market), "artist_mbid", "left")
               .join(album_pick.select("artist_mbid", "album_track"), "artist_mbid", "left"))
     source = (F.when(F.col("top_track").isNotNull(), F.lit("top"))
               .when(F.col("album_track").isNotNull(), F.lit("album")))
-    return chosen.select("artist_id", "artist_mbid",
-                         F.coalesce("top_track", "album_track").alias("track_id"),
-                         source.alias("source"))
+    picked = chosen.select("artist_id", "artist_mbid",
+                           F.coalesce("top_track", "album_track").alias("track_id"),
+                           source.alias("source"))
+    if url_prefix is not None:
+        picked = picked.withColumn("track_url", F.concat(F.lit(url_prefix), F.col("track_id")))
+    return picked

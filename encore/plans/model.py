@@ -239,10 +239,20 @@ def recommend_for_listener(spark: SparkSession, data_dir: str, user_sha1: str |
     return recs.orderBy("rank")
 
 
-def retrain_with_feedback(spark: SparkSession, data_dir: str, k: int = LIST_SIZE) -> DataFrame:
-    """Append resolved feedback to the training ratings, refit from scratch,
-    publish the new snapshot and re-rank every listener on it."""
+def retrain_with_feedback(spark: SparkSession, data_dir: str, k: int = LIST_SIZE,
+                          feedback_mode: str = "append") -> DataFrame:
+    """Add resolved feedback to the training ratings, refit from scratch,
+    publish the new snapshot and re-rank every listener on it.
+
+    ``feedback_mode="append"`` adds one row per event (repeats and all);
+    ``"upsert"`` adds one row per (listener, artist) with its latest rating.
+    """
     resolved = resolved_feedback(spark, data_dir)
+    if feedback_mode == "upsert":
+        latest = FB.upsert_ratings(resolved)
+        resolved = latest.select("user_id", "artist_id", "rating")
+    elif feedback_mode != "append":
+        raise ValueError(f"unknown feedback_mode {feedback_mode!r}")
     ready = prepared(spark, data_dir)
     ratings = FB.append_ratings(ready.table(spark, "ratings"), resolved)
     snap = fit_snapshot(spark, data_dir, ratings, ready.table(spark, "catalog"),

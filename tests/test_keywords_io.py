@@ -16,7 +16,7 @@ from encore.sources.schemas import CATALOG, RATINGS
 
 
 def test_keyword_counts_bubbles_and_merge(spark):
-    lines = spark.createDataFrame([("Björk Bjork rock",), ("rock Rock　東京\tStraße",),
+    lines = spark.createDataFrame([("Björk Bjork rock",), ("rock Rock\u3000東京\tStraße",),
                                    ("",), ("   ",)], "text string")
     counts = K.keyword_counts(lines)
     assert {r.word: r.n for r in counts.collect()} == {
@@ -58,6 +58,9 @@ def test_track_choice_branches(spark):
     got = {r.artist_id: (r.track_id, r.source)
            for r in TR.resolve_track(artists, top, albums, tracks).collect()}
     assert got == {0: ("t1", "top"), 1: ("b11", "album"), 2: (None, None)}
+    urls = {r.artist_id: r.track_url for r in
+            TR.resolve_track(artists, top, albums, tracks, url_prefix="https://tracks.example/").collect()}
+    assert urls == {0: "https://tracks.example/t1", 1: "https://tracks.example/b11", 2: None}
 
 
 def test_sha1_example(spark):
@@ -85,7 +88,7 @@ def test_ratings_csv_round_trip(spark, scratch):
 
 
 def test_text_round_trip(spark, scratch):
-    texts = ["", "   ", "a\tb", "　x　", "trail ", "rock"]
+    texts = ["", "   ", "a\tb", "\u3000x\u3000", "trail ", "rock"]
     folder = os.path.join(scratch, "text")
     roundtrip.write_lines(spark.createDataFrame([(t,) for t in texts], "text string"), "text", folder)
     assert sorted(r.value for r in roundtrip.read_lines(spark, folder).collect()) == sorted(texts)

@@ -173,3 +173,19 @@ def test_block_top_k_matches_brute_force():
             best = sorted((-scores[r, c], c) for c in range(n) if ids[c] not in banned)[:k]
             expected += [(r, c, i + 1) for i, (_, c) in enumerate(best)]
         assert sorted(zip(rows.tolist(), cols.tolist(), rank.tolist())) == sorted(expected)
+
+
+def test_retrain_with_upserted_feedback(spark, small):
+    from conftest import run_sql
+    from encore.config import dataset_root
+    from encore.plans import feedback_sql, prepare_sql
+    from encore.sources.publish import current_version, version_path
+
+    recs = M.retrain_with_feedback(spark, small, feedback_mode="upsert")
+    assert recs.count() > 0
+    root = dataset_root(spark, small)
+    version = current_version(spark, root, "model_snapshot_with_feedback")
+    snap = M.Snapshot.load(spark, version_path(root, "model_snapshot_with_feedback", version))
+    expected = (len(run_sql(small, prepare_sql.PREPARE_RATINGS_SQL))
+                + len(run_sql(small, feedback_sql.UPSERT_RATINGS_SQL)))
+    assert snap.ratings(spark).count() == expected
