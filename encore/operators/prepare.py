@@ -66,11 +66,18 @@ def artist_dictionary(plays: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
         "artist_mbid", "artist_id", "first_line_no")
 
 
-def encode_plays(plays: DataFrame, users: DataFrame, artists: DataFrame) -> DataFrame:
-    """Every play line with ``user_id`` and ``artist_id`` instead of its keys."""
+def encode_plays(plays: DataFrame, users: DataFrame, artists: DataFrame,
+                 broadcast_users: bool = False, broadcast_artists: bool = False) -> DataFrame:
+    """Every play line with ``user_id`` and ``artist_id`` instead of its keys.
+
+    Set a ``broadcast_*`` flag only after checking that dictionary's size:
+    a broadcast dictionary spares a shuffle of the whole log.
+    """
     keyed = plays.withColumn("_akey", artist_key())
     u = users.select("user_sha1", "user_id")
     a = artists.select(F.col("artist_mbid").alias("_akey2"), "artist_id")
+    u = F.broadcast(u) if broadcast_users else u
+    a = F.broadcast(a) if broadcast_artists else a
     return (keyed.join(u, "user_sha1")
             .join(a, keyed["_akey"].eqNullSafe(a["_akey2"]))
             .select("line_no", "user_id", "artist_id", "artist_name", "plays"))

@@ -22,6 +22,9 @@ from encore.sources.publish import (commit_version, current_version, new_version
 from encore.sources.tables import read_table, table_path
 
 PREPARED = "prepared"
+# Largest dictionary (rows) joined to the play log by broadcast: a few
+# hundred megabytes at most for 40-character keys.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,11 @@ def build_prepared(spark: SparkSession, data_dir: str) -> Prepared:
 
     users = write(P.user_dictionary(plays), "users")
     artists = write(P.artist_dictionary(plays), "artists")
-    scaled = write(P.scale_plays(P.encode_plays(plays, users, artists)), "scaled")
+    # Stored dictionaries are counted cheaply; small ones are broadcast.
+    encoded = P.encode_plays(plays, users, artists,
+                             broadcast_users=users.count() <= MAX_BROADCAST_KEYS,
+                             broadcast_artists=artists.count() <= MAX_BROADCAST_KEYS)
+    scaled = write(P.scale_plays(encoded), "scaled")
     write(P.ratings_from_scaled(scaled), "ratings")
     write(P.artist_catalog(scaled), "catalog")
     write(P.split_valid_plays(plays)[1], "play_log_rejects")
