@@ -117,14 +117,21 @@ def max_baselines(encoded: DataFrame) -> DataFrame:
 
 
 def scale_plays(encoded: DataFrame, baseline: str = "run_head",
-                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Encoded lines with ``rating = rint(1000 * plays / baseline) / 100``."""
+                bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                broadcast_baselines: bool = False) -> DataFrame:
+    """Encoded lines with ``rating = rint(1000 * plays / baseline) / 100``.
+
+    The baselines hold one row per listener; set ``broadcast_baselines``
+    only after checking the listener count, to spare a shuffle of the log.
+    """
     if baseline == "run_head":
         baselines = run_head_baselines(encoded, bucket_width)
     elif baseline == "max":
         baselines = max_baselines(encoded)
     else:
         raise ValueError(f"unknown baseline {baseline!r}")
+    if broadcast_baselines:
+        baselines = F.broadcast(baselines)
     return (encoded.join(baselines, "user_id", "left")
             .select("line_no", "user_id", "artist_id", "artist_name", "plays",
                     scaled_rating(F.col("plays"), F.col("baseline")).alias("rating")))

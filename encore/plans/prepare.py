@@ -82,11 +82,12 @@ def build_prepared(spark: SparkSession, data_dir: str) -> Prepared:
 
     users = write(P.user_dictionary(plays), "users")
     artists = write(P.artist_dictionary(plays), "artists")
-    # Stored dictionaries are counted cheaply; small ones are broadcast.
-    encoded = P.encode_plays(plays, users, artists,
-                             broadcast_users=users.count() <= MAX_BROADCAST_KEYS,
+    # Stored dictionaries are counted cheaply; small ones are broadcast, and
+    # so are the per-listener baselines when the listeners are few enough.
+    few_users = users.count() <= MAX_BROADCAST_KEYS
+    encoded = P.encode_plays(plays, users, artists, broadcast_users=few_users,
                              broadcast_artists=artists.count() <= MAX_BROADCAST_KEYS)
-    scaled = write(P.scale_plays(encoded), "scaled")
+    scaled = write(P.scale_plays(encoded, broadcast_baselines=few_users), "scaled")
     write(P.ratings_from_scaled(scaled), "ratings")
     write(P.artist_catalog(scaled), "catalog")
     write(P.split_valid_plays(plays)[1], "play_log_rejects")
