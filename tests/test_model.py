@@ -189,3 +189,15 @@ def test_retrain_with_upserted_feedback(spark, small):
     expected = (len(run_sql(small, prepare_sql.PREPARE_RATINGS_SQL))
                 + len(run_sql(small, feedback_sql.UPSERT_RATINGS_SQL)))
     assert snap.ratings(spark).count() == expected
+
+
+def test_candidate_passes_equal_one_pass(spark, small):
+    from encore.operators.candidates import candidate_pairs
+    from encore.plans.prepare import training_ratings
+
+    ratings = training_ratings(spark, small)
+    for unrated in (False, True):
+        one = sorted(map(tuple, candidate_pairs(ratings, unrated=unrated).collect()))
+        many = sorted(map(tuple, candidate_pairs(ratings, unrated=unrated,
+                                                 max_artists_per_pass=7).collect()))
+        assert one == many and len(one) == len(set(one))

@@ -97,3 +97,20 @@ def test_sequence_numbers_match_sorted_positions(spark, rows, width):
         for pos, o in enumerate(sorted(o for h, o in rows if h == g)):
             expected[(g, o)] = pos
     assert got == expected
+
+
+@SLOW
+@given(st.lists(st.tuples(st.integers(0, 4), st.sampled_from(["a", "b", "B", "é", ""]),
+                          st.integers(0, 1000)), min_size=1, max_size=60, unique_by=lambda t: t[2]),
+       st.integers(1, 9))
+def test_global_rank_matches_sorted(spark, rows, partitions):
+    from pyspark.sql import functions as F
+
+    from encore.operators.numbering import global_rank
+
+    df = spark.createDataFrame(rows, "n int, s string, k int").repartition(partitions)
+    ranked = global_rank(df, [F.col("n").desc(), F.col("s").asc(), F.col("k").asc()],
+                         num_partitions=partitions)
+    got = sorted((r.rank, r.k) for r in ranked.collect())
+    order = sorted(rows, key=lambda r: (-r[0], r[1].encode("utf-8"), r[2]))
+    assert got == [(i + 1, r[2]) for i, r in enumerate(order)]
