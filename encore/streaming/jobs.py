@@ -143,14 +143,15 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
                                                   max_files_per_trigger), dedupe_horizon)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        bspark = batch.sparkSession
-        batch = batch.persist()
-        resolved = FB.resolved_events(batch, names, users)
-        _write_batch(FB.feedback_log(resolved), f"{out}/feedback_log", batch_id)
-        _write_batch(FB.rejected_events(FB.resolve(batch, names, users)),
-                     f"{out}/feedback_rejects", batch_id)
+        # One resolution per batch feeds the log, the rejects and the deltas;
+        # the stream has already removed redeliveries.
+        resolution = FB.resolve(batch, names, users).persist()
+        resolved = resolution.where(F.col("reason").isNull()).select(
+            "event_id", "user_id", "artist_id", "rating")
+        _write_batch(resolved, f"{out}/feedback_log", batch_id)
+        _write_batch(FB.rejected_events(resolution), f"{out}/feedback_rejects", batch_id)
         _write_batch(FB.upsert_ratings(resolved), f"{out}/current_deltas", batch_id)
-        batch.unpersist()
+        resolution.unpersist()
 
     return _run(rated.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
 
