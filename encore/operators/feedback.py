@@ -96,7 +96,10 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
 
 
 def feedback_log(resolved: DataFrame) -> DataFrame:
-    return resolved.select("event_id", "user_id", "artist_id", "rating").dropDuplicates(["event_id"])
+    """Log rows of resolved events.  Resolution keeps one row per event
+    (clicks are deduplicated and both lookups are one-to-one), so no further
+    deduplication is needed."""
+    return resolved.select("event_id", "user_id", "artist_id", "rating")
 
 
 def playlist_slots(feedback: DataFrame, list_length: int = PLAYLIST_LENGTH) -> DataFrame:
