@@ -21,11 +21,16 @@ def click_rating() -> F.Column:
 
 
 def feedback_to_rating(events: DataFrame) -> DataFrame:
-    """One row per distinct like/dislike event with its rating."""
+    """One row per distinct like/dislike event with its rating.
+
+    Redeliveries of an event are identical rows, so removing repeated whole
+    rows keeps one row per ``event_id``; as a grouping on all columns this is
+    a hash aggregation with map-side combining, where keeping the first row
+    per ``event_id`` would sort every event."""
     rated = (events.where(F.col("action").isin("like", "dislike"))
              .select("event_id", "user_sha1", "session_id", "artist_name",
                      click_rating().alias("rating")))
-    return rated.dropDuplicates(["event_id"])
+    return rated.distinct()
 
 
 def name_key(name: F.Column, ignore_case: bool) -> F.Column:
