@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
-    spark-submit -m encore plans.model.top_recommendations /data/listening \\
+    python -m encore plans.model.top_recommendations /data/listening \\
         --out /data/exports/top_recommendations
 
-or ``python -m encore ...``.  The job is named by its module path inside the
+or, on a cluster, ``spark-submit --py-files encore.zip encore/__main__.py ...``
+with the same arguments.  The job is named by its module path inside the
 package and must take ``(spark, data_dir)``.  The result is written as
-Parquet to ``--out``, or only counted when no output is given.
+Parquet to ``--out``, which must not exist yet, or only counted when no
+output is given.
 """
 
 from __future__ import annotations
@@ -31,14 +33,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="encore", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="e.g. plans.prepare.prepare_dataset")
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new path)")
     args = parser.parse_args(argv)
 
     job = resolve_job(args.job)
     spark = SparkSession.builder.appName(f"encore {args.job}").getOrCreate()
     result = job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
         print(f"{args.job}: written to {args.out}")
     else:
         print(f"{args.job}: {result.count()} rows")

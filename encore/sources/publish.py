@@ -54,6 +54,16 @@ def current_version(spark: SparkSession, root: str, name: str, source: str | Non
     return None if row is None else row["v"]
 
 
+def current_record(spark: SparkSession, root: str, name: str) -> tuple[str, str | None] | None:
+    """(version, source) of the newest committed version, or None."""
+    version = current_version(spark, root, name)
+    if version is None:
+        return None
+    log = spark.read.schema(_LOG_SCHEMA).json(f"{root}/{name}/{_LOG}")
+    row = log.where(F.col("version") == version).select("source").first()
+    return version, None if row is None else row["source"]
+
+
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of table ``name`` and make it current."""
     spark = df.sparkSession

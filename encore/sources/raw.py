@@ -49,10 +49,10 @@ def read_play_log_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 def convert_play_log_tsv(spark: SparkSession, tsv_path: str, out_dir: str) -> str:
     """Convert a raw TSV play log into the ``play_log`` input table under
-    ``out_dir`` (``<out_dir>/play_log.parquet``), keeping file order as
-    ``line_no``.  Returns the table path."""
+    ``out_dir`` (``<out_dir>/play_log.parquet``, which must not exist yet),
+    keeping file order as ``line_no``.  Returns the table path."""
     path = f"{out_dir.rstrip('/')}/play_log.parquet"
-    read_play_log_tsv(spark, tsv_path).write.mode("overwrite").parquet(path)
+    read_play_log_tsv(spark, tsv_path).write.mode("errorifexists").parquet(path)
     return path
 
 

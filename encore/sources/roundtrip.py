@@ -4,7 +4,8 @@ CSV is written without a header, with ``"`` as both quote and escape (an
 embedded quote is written as two quotes; Spark's default escape is a
 backslash, which would corrupt such names), with leading and trailing
 blanks kept, and read back with a declared schema.  Multi-line reading keeps
-quoted line breaks inside one field.
+quoted line breaks inside one field.  Writers refuse an existing path rather
+than replace it.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -33,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
-    df.select(column).write.mode("overwrite").option("lineSep", "\n").text(path)
+    df.select(column).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.plans.feedback import lookups
 from encore.plans.prepare import prepared, training_ratings
-from encore.sources.publish import commit_version, current_version
+from encore.sources.publish import commit_version, current_record, new_version, version_path
 from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_stream_table
 
@@ -60,20 +60,30 @@ def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{dataset_root(spark, data_dir)}/streams/{job}-{_STREAM_CODE}"
 
 
+# Each run writes its batches under its own attempt folder: a batch retried
+# in this run replaces only this run's attempt, and output left by earlier
+# runs is never removed.  Readers keep the newest attempt of each batch.
+RUN_ID = new_version()
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}/attempt={RUN_ID}")
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: T.StructType,
                   with_batch: bool = False) -> DataFrame:
-    """Every batch written under ``folder`` (``batch_id`` kept on request)."""
+    """Every batch written under ``folder``, one attempt per batch (all
+    attempts of a batch hold the same rows, since a batch is replayed from
+    the same input); ``batch_id`` is kept on request."""
     columns = schema.fieldNames() + (["batch_id"] if with_batch else [])
     try:
-        return spark.read.schema(schema).parquet(folder).select(*columns)
+        rows = spark.read.schema(schema).parquet(folder)
     except Exception:  # nothing written yet
         empty = T.StructType(schema.fields + ([T.StructField("batch_id", T.LongType())]
                                               if with_batch else []))
         return spark.createDataFrame([], empty)
+    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(newest, ["batch_id", "attempt"], "left_semi").select(*columns)
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -161,11 +171,12 @@ def current_ratings(spark: SparkSession, out: str) -> DataFrame:
     latest compaction (if any) plus the deltas of later batches, folded by
     largest event id."""
     deltas = _read_batches(spark, f"{out}/current_deltas", CURRENT_SCHEMA, with_batch=True)
-    upto = current_version(spark, out, "current_compacted")
-    if upto is None:
+    record = current_record(spark, out, "current_compacted")
+    if record is None:
         return FB.latest_per_pair(deltas.drop("batch_id"))
+    version, upto = record
     compacted = spark.read.schema(CURRENT_SCHEMA).parquet(
-        f"{out}/current_compacted/upto={int(upto)}")
+        version_path(out, "current_compacted", version))
     newer = deltas.where(F.col("batch_id") > int(upto)).drop("batch_id")
     return FB.latest_per_pair(compacted.unionByName(newer))
 
@@ -179,9 +190,9 @@ def compact_current_ratings(spark: SparkSession, out: str) -> int | None:
     if upto is None:
         return None
     folded = current_ratings(spark, out)
-    version = f"{int(upto):020d}"
-    folded.write.mode("overwrite").parquet(f"{out}/current_compacted/upto={int(upto)}")
-    commit_version(spark, out, "current_compacted", version)
+    version = new_version()
+    folded.write.parquet(version_path(out, "current_compacted", version))
+    commit_version(spark, out, "current_compacted", version, source=str(int(upto)))
     return int(upto)
 
 
