@@ -122,3 +122,17 @@ def test_bounded_dedupe_matches_exact(spark, small, staged):
                      run_sql(small, feedback_sql.UPSERT_RATINGS_SQL))
     log = S._read_batches(spark, f"{out}/feedback_log", S.LOG_SCHEMA).toPandas()
     assert_same_rows(log, run_sql(small, feedback_sql.APPEND_FEEDBACK_LOG_SQL))
+
+
+def test_batches_from_two_runs_are_read_once(spark, scratch, monkeypatch):
+    folder = os.path.join(scratch, "attempts")
+    rows = spark.createDataFrame([(1, 2, 3, 8.0), (4, 5, 6, 2.0)], S.LOG_SCHEMA)
+    monkeypatch.setattr(S, "RUN_ID", "00000000000000000001-aaaaaaaa")
+    S._write_batch(rows, folder, 0)
+    monkeypatch.setattr(S, "RUN_ID", "00000000000000000002-bbbbbbbb")
+    S._write_batch(rows, folder, 0)
+    S._write_batch(spark.createDataFrame([(1, 2, 3, 8.0)], S.LOG_SCHEMA), folder, 1)
+    assert sorted(os.listdir(os.path.join(folder, "batch_id=0"))) == [
+        "attempt=00000000000000000001-aaaaaaaa", "attempt=00000000000000000002-bbbbbbbb"]
+    got = sorted(map(tuple, S._read_batches(spark, folder, S.LOG_SCHEMA, with_batch=True).collect()))
+    assert got == [(1, 2, 3, 8.0, 0), (1, 2, 3, 8.0, 1), (4, 5, 6, 2.0, 0)]
