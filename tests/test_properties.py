@@ -114,3 +114,19 @@ def test_global_rank_matches_sorted(spark, rows, partitions):
     got = sorted((r.rank, r.k) for r in ranked.collect())
     order = sorted(rows, key=lambda r: (-r[0], r[1].encode("utf-8"), r[2]))
     assert got == [(i + 1, r[2]) for i, r in enumerate(order)]
+
+
+@SLOW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-5, 10**12)),
+                          st.one_of(st.none(), st.integers(-5, 10**6))), min_size=1, max_size=40))
+def test_scaled_rating_matches_python(spark, pairs):
+    from pyspark.sql import functions as F
+
+    from encore.functions.expressions import scaled_rating
+
+    df = spark.createDataFrame(pairs, "plays long, baseline long")
+    got = [r.rating for r in df.select(
+        scaled_rating(F.col("plays"), F.col("baseline")).alias("rating")).collect()]
+    expected = [None if p is None or b is None or b == 0
+                else round(float(p) * 1000.0 / float(b)) / 100.0 for p, b in pairs]
+    assert got == expected
