@@ -20,12 +20,13 @@ from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from encore.llm.columns import in_steps, quoted, texts, with_text_columns
+from encore.llm.columns import quoted, slices, texts, with_text_columns
 
 # White space as the tokenizer's split pattern means it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -39,9 +40,8 @@ LATIN = re.compile("[\x00-&(-\u024f]+")
 NEVER = 1 << 62
 NO_PAIR = np.int32(2**31 - 1)
 SHORT_WIDTHS = (8, 16, 32)     # bytes; longer pieces are streamed
-CACHED_STRETCHES = 500_000     # per task
+CACHED_STRETCHES = 300_000     # per task
 CACHED_LENGTH = 64
-CHARACTERS_PER_STEP = 2_000_000
 IDS_PER_STEP = 1 << 16
 
 
@@ -347,8 +347,7 @@ def encode_texts(df: DataFrame, text_col: str = "text", tokenizer: str | None =
         encoder = Encoder(Merges.from_json(source.value))
 
         def step(column):
-            packed = [p for some in in_steps(texts(column), CHARACTERS_PER_STEP)
-                      for p in encoder.encode_all(some)]
+            packed = encoder.encode_all(list(texts(column)))
             return [packed, [len(p) // 4 for p in packed]]
         return step
 
@@ -362,14 +361,11 @@ def decode_ids(df: DataFrame, ids_col: str = "token_ids", into: str = "decoded",
     ids outside the vocabulary give nothing."""
     source = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     keep = [c for c in df.columns if c.lower() != into.lower()]
-    from pyspark.sql.types import StructType
     schema = StructType([df.schema[c] for c in keep] + [StructField(into, StringType())])
 
     def run(batches):
-        import pyarrow as pa
-
         decoder = Decoder(Merges.from_json(source.value))
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column(batch.num_columns - 1)
             made = pa.array([decoder.decode(x.as_py() or b"") for x in ids], type=pa.string())
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + [made], names=schema.names)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 TEXT = "__text"
+STEP_BYTES = 2_000_000   # of text handled at a time, whatever the size of Spark's batches
 
 
 def quoted(name: str) -> str:
@@ -23,6 +26,16 @@ def others(df: DataFrame, names: list[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the last column of each holds about ``size`` bytes (or one row)."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0)
+        steps = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64)) // size
+        edges = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start)
+
+
 def with_text_columns(df: DataFrame, text_col: str, fields: list[StructField],
                       start: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
     """``df`` with ``fields`` appended, computed from ``text_col`` batch by batch.
@@ -40,7 +53,7 @@ def with_text_columns(df: DataFrame, text_col: str, fields: list[StructField],
 
         types = [to_arrow_type(f.dataType) for f in fields]
         step = start()
-        for batch in batches:
+        for batch in slices(batches):
             made = step(batch.column(batch.num_columns - 1))
             made = [a if isinstance(a, pa.Array) else pa.array(a, type=t)
                     for a, t in zip(made, types)]
@@ -56,15 +69,3 @@ def texts(column: pa.Array) -> Iterator[str]:
     for value in column:
         yield value.as_py() or ""
 
-
-def in_steps(values: Iterator[str], characters: int) -> Iterator[list[str]]:
-    """Consecutive lists of the values, each of about ``characters`` at most (or one text)."""
-    step, size = [], 0
-    for value in values:
-        if step and size + len(value) > characters:
-            yield step
-            step, size = [], 0
-        step.append(value)
-        size += len(value)
-    if step:
-        yield step

@@ -24,7 +24,7 @@ from encore.llm.columns import TEXT, others, quoted
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 TO_LOWER = {u: u + 32 for u in range(65, 91)}
 SAMPLE_EVERY = 8
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 400_000
 BLOCK_BYTES = 16_000_000     # benchmark text searched per pass
 
 

@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from encore.llm.columns import in_steps, quoted, texts, with_text_columns
+from encore.llm.columns import quoted, texts, with_text_columns
 
 BLANK = "▁"                  # how the vocabulary writes a space
 WORD = re.compile(" *[^ ]+| +")
 TABLE_WORDS = 1 << 16
 TABLE_SAMPLE_ROWS = 2_000         # rows that the frequent words are taken from; affects speed only
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
-CHARACTERS_PER_STEP = 2_000_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -96,8 +95,7 @@ def with_token_counts(df: DataFrame, text_col: str = "text", model: str | None =
         counts = Counts(*table.value)
 
         def step(column):
-            return [[n for some in in_steps(texts(column), CHARACTERS_PER_STEP)
-                     for n in counts.count(some)]]
+            return [counts.count(list(texts(column)))]
         return step
 
     return with_text_columns(df, text_col, [StructField("n_tokens", LongType())], start)
