@@ -156,7 +156,7 @@ def training_rows(documents: DataFrame, labels: DataFrame, label_col: str, id_co
     share = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64(F.lit(SEED), F.col(quoted(id_col))), F.lit(1_000_000)) < int(share * 1_000_000))
     chosen = chosen.groupBy(id_col).agg(F.max(quoted(label_col)).alias(label_col))
-    return documents.select(id_col, "text").join(F.broadcast(chosen), id_col)
+    return documents.join(F.broadcast(chosen), id_col)
 
 
 def held_out(key, folds: int):
