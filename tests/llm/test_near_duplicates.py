@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from encore.llm import simhash
+from encore.llm import embedding_dedup, simhash
 from encore.llm.components import components
 
 
@@ -87,3 +87,26 @@ def test_repeated_and_null_ids(spark):
         (0, 0), (0, 1), (1, 1), (1, 1), (2, 1)]
     assert sorted(r.doc_id or 0 for r in simhash.keep_one_of_each_group(df).collect()) == [0, 0, 1, 1]
     assert simhash.keep_one_of_each_group(df.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("block", [8_192, 40])
+def test_embedding_groups_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
+    rnd = np.random.default_rng(4)
+    vectors = [v + rnd.normal(0, 0.1, 16) for v in rnd.normal(size=(60, 16)) for _ in range(rnd.integers(1, 6))]
+    vectors += [vectors[3], vectors[3], vectors[5] * 4]
+    rows = [(int(i), [float(x) for x in v]) for i, v in enumerate(vectors)]
+    units = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}
+    near = {i: [j for j in units if i != j and units[i] @ units[j] >= 0.9] for i in units}
+    expected = brute_components(units, [(i, j) for i in near for j in near[i]])
+    rows += [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] * 16), (904, [None] * 16), (905, [1.0, 2.0]),
+             (906, [2.0, 4.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.id: (r.n_links, r.component) for r in embedding_dedup.embedding_groups(df).collect()}
+    assert len(got) == len(rows)
+    assert [got[i] for i in range(900, 905)] == [(0, i) for i in range(900, 905)]
+    assert got[905] == got[906] == (1, 905)
+    links = sum(len(x) for x in near.values())
+    assert links * 0.98 <= sum(got[i][0] for i in units) <= links
+    assert np.mean([got[i] == (len(near[i]), expected[i]) for i in units]) > 0.9
+    assert embedding_dedup.embedding_groups(df.where("false")).collect() == []
