@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.config import checkpointed
+from encore.operators.candidates import spread
+
 MAX_BROADCAST_ITEMS = 2_000_000
 _CELLS_PER_BLOCK = 1 << 22
 
@@ -118,8 +121,8 @@ def _collect_items(items: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray
     ids = np.asarray(table.column("artist_id").to_numpy(), dtype=np.int64)
     feats = None
     if kind == "dot":
-        values = table.column("features").to_pylist()
-        feats = np.asarray(values, dtype=np.float32).reshape(len(values), -1)
+        values = table.column("features").combine_chunks().flatten()
+        feats = values.to_numpy(zero_copy_only=False).astype(np.float32).reshape(max(1, len(ids)), -1)[:len(ids)]
     return ids, feats
 
 
@@ -149,13 +152,18 @@ def top_k_per_user(users: DataFrame, items: DataFrame, k: int, kind: str = "dot"
     users = users.select(*keep)
 
     n_items = items.count()
+    users = spread(users, n_items * len(lists))
     chunks = max(1, math.ceil(n_items / max_broadcast_items))
     parts = []
     for c in range(chunks):
         chunk = items if chunks == 1 else items.where(
             F.pmod(F.col("artist_id"), F.lit(chunks)) == c)
         bc = spark.sparkContext.broadcast(_collect_items(chunk, kind))
-        parts.append(users.mapInPandas(_ranker(kind, k, list(lists), bc, has_exclusions), schema))
+        part = users.mapInPandas(_ranker(kind, k, list(lists), bc, has_exclusions), schema)
+        if chunks > 1:  # one chunk of items is held at a time
+            part = checkpointed(part)
+            bc.destroy()
+        parts.append(part)
     if chunks == 1:
         return parts[0]
     merged = parts[0]

@@ -3,6 +3,7 @@ current ratings and playlist positions."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from encore.operators import feedback as FB
 from encore.operators import uploads as U
 from encore.plans.prepare import prepared, training_ratings
 from encore.sources import feedback_files
-from encore.sources.publish import new_version, publish, publish_partitioned, version_path
+from encore.sources.publish import is_missing, new_version, publish, publish_partitioned, version_path
 from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_table
 
@@ -45,7 +46,7 @@ def resolve_artist_id(spark: SparkSession, data_dir: str) -> DataFrame:
         "status", F.when(F.col("reason").isNull(), "resolved").otherwise("rejected"))
     path = publish_partitioned(resolution, dataset_root(spark, data_dir), "feedback_resolution",
                                "status")
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(resolution.schema).parquet(path)
     return stored.where(F.col("status") == "resolved").select(
         "event_id", "user_id", "session_id", "artist_id", "rating")
 
@@ -75,8 +76,10 @@ def append_feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(FEEDBACK_LOG).parquet(log_dir).select(*FEEDBACK_LOG.fieldNames())
-    except Exception:  # no run has written the log yet
-        return None
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None  # no run has written the log yet
 
 
 def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,7 @@ def parse_rating_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     is the quarantine table."""
     lines = upload_lines(spark, data_dir).where(F.col("status") != "dropped")
     path = publish_partitioned(lines, dataset_root(spark, data_dir), "rating_post_lines", "status")
-    return U.accepted_lines(spark.read.parquet(path))
+    return U.accepted_lines(spark.read.schema(lines.schema).parquet(path))
 
 
 def rating_post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +118,10 @@ def rating_post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_feedback_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feedback log as one ``user_<id>.file`` per listener, then
-    read every file back, taking the listener from the file name."""
-    log = FB.feedback_log(resolved(spark, data_dir))
+    """Write the durable feedback log, brought up to date, as one
+    ``user_<id>.file`` per listener, then read every file back, taking the
+    listener from the file name."""
+    log = append_feedback_log(spark, data_dir)
     folder = version_path(dataset_root(spark, data_dir), "feedback_files", new_version())
     feedback_files.write_user_files(log, folder)
     return feedback_files.read_user_files(spark, folder)

@@ -78,12 +78,11 @@ def als(**overrides) -> ALS:
     return ALS(**params).setPredictionCol("score")
 
 
-def block_counts(spark: SparkSession, n_ratings: int, ratings_per_block: int = 40_000) -> dict:
-    """ALS block counts: enough blocks to spread the ratings over the cluster,
-    but no more than the data fills (each block adds tasks to every one of
-    the 20 iterations)."""
-    blocks = max(2, min(spark.sparkContext.defaultParallelism,
-                        -(-n_ratings // ratings_per_block)))
+def block_counts(n_ratings: int, ratings_per_block: int = 100_000) -> dict:
+    """ALS block counts, from the ratings alone: starting factors depend on
+    the blocks, so the same ratings must get the same blocks on any cluster,
+    and a block's size must not grow with the data."""
+    blocks = max(2, -(-n_ratings // ratings_per_block))
     return {"numUserBlocks": blocks, "numItemBlocks": blocks}
 
 
@@ -107,7 +106,7 @@ def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
     stored = spark.read.parquet(stored_ratings)
     S.artist_rating_stats(stored).write.mode("overwrite").parquet(f"{base}/stats")
     stored = stored.cache()
-    model = als(**block_counts(spark, stored.count())).fit(stored)
+    model = als(**block_counts(stored.count())).fit(stored)
     model.write().overwrite().save(f"{base}/model")
     stored.unpersist()
     _FITTED[base.rsplit("/v=", 1)[0]] = (base, model)
@@ -268,7 +267,7 @@ def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = training_ratings(spark, data_dir)
     held = F.pmod(F.col("user_id").cast("long") * 7 + F.col("artist_id").cast("long") * 13, F.lit(5)) == 0
     train_rows = ratings.where(~held).cache()
-    model = als(**block_counts(spark, train_rows.count())).fit(train_rows)
+    model = als(**block_counts(train_rows.count())).fit(train_rows)
     scored = model.setColdStartStrategy("nan").transform(ratings.where(held))
     covered = ~F.isnan("score")
     return scored.agg(

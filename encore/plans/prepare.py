@@ -18,7 +18,7 @@ from encore.functions import expressions
 from encore.operators import numbering
 from encore.operators import prepare as P
 from encore.sources.publish import (commit_version, current_version, new_version, publish,
-                                    publish_partitioned, version_path)
+                                    publish, publish_partitioned, version_path)
 from encore.sources.tables import read_table, table_path
 
 PREPARED = "prepared"
@@ -58,7 +58,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     modification time (from file metadata only; contents are not read), and
     a hash of the code that builds the prepared tables."""
     row = (spark.read.format("binaryFile").load(path)
-           .agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")))
+           .agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
            .first())
     return f"{row[0]}:{row[1]}:{_PREPARE_CODE}"
 
@@ -138,14 +138,17 @@ def ingest_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
     root = dataset_root(spark, data_dir)
     path = publish_partitioned(tagged, root, "play_log_ingest", "status")
-    clean = spark.read.parquet(path).where(F.col("status") == "accepted")
+    clean = spark.read.schema(tagged.schema).parquet(path).where(F.col("status") == "accepted")
     return clean.select(*P.PLAY_COLUMNS)
 
 
 def play_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined play lines with the first failing check as ``reason``."""
+    """The quarantined play lines with the first failing check as ``reason``,
+    published as the ``play_log_quarantine`` table."""
     _, rejected = P.split_valid_plays(play_log(spark, data_dir))
-    return rejected.select(*P.PLAY_COLUMNS, "reason")
+    rejected = rejected.select(*P.PLAY_COLUMNS, "reason")
+    path = publish(rejected, dataset_root(spark, data_dir), "play_log_quarantine")
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

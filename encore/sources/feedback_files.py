@@ -61,7 +61,11 @@ def _writer(folder: str):
 
 def write_user_files(log: DataFrame, folder: str) -> int:
     """Write ``log`` (``user_id, event_id, artist_id, rating``) as one file per
-    listener under ``folder``; returns the number of lines written."""
+    listener under ``folder``; returns the number of lines written.  A path
+    without a scheme lies in Spark's default file system, where it is read."""
+    jvm, conf = log.sparkSession._jvm, log.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    folder = path.getFileSystem(conf).makeQualified(path).toString()
     ordered = (log.select("user_id", "event_id", "artist_id", "rating")
                .repartition("user_id").sortWithinPartitions("user_id", "event_id"))
     summary = ordered.mapInPandas(_writer(folder), "user_id long, n_lines long")

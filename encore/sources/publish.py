@@ -14,12 +14,18 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOG = "_versions"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -49,8 +55,10 @@ def current_version(spark: SparkSession, root: str, name: str, source: str | Non
         if before is not None:
             log = log.where(F.col("version") < before)
         row = log.agg(F.max("version").alias("v")).first()
-    except Exception:  # no version was ever committed
-        return None
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None  # no version was ever committed
     return None if row is None else row["v"]
 
 

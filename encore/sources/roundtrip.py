@@ -10,7 +10,8 @@ than replace it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
@@ -19,13 +20,23 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
+    "emptyValue": "",
     "nullValue": "",
 }
 
 
+def csv_field(value: Column) -> Column:
+    """``value`` as a CSV field: quoted when empty, or when it holds a comma,
+    a quote, a line break or an outer blank; null is an unquoted empty field."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'^\z|[",\r\n]|^\s|\s\z'), quoted).otherwise(text), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Spark's own CSV writer leaves outer blanks unquoted, which other readers may trim."""
+    line = F.concat_ws(",", *[csv_field(df[c]) for c in df.columns])
+    df.select(line).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

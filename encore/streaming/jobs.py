@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +42,8 @@ from encore.operators import stats as S
 from encore.operators import uploads as U
 from encore.plans.feedback import lookups
 from encore.plans.prepare import prepared, training_ratings
-from encore.sources.publish import commit_version, current_record, new_version, version_path
+from encore.sources.publish import (commit_version, current_record, is_missing, new_version,
+                                    version_path)
 from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_stream_table
 
@@ -78,7 +80,9 @@ def _read_batches(spark: SparkSession, folder: str, schema: T.StructType,
     columns = schema.fieldNames() + (["batch_id"] if with_batch else [])
     try:
         rows = spark.read.schema(schema).parquet(folder)
-    except Exception:  # nothing written yet
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         empty = T.StructType(schema.fields + ([T.StructField("batch_id", T.LongType())]
                                               if with_batch else []))
         return spark.createDataFrame([], empty)
@@ -103,26 +107,10 @@ def clicks(events: DataFrame) -> DataFrame:
                     FB.click_rating().alias("rating")))
 
 
-def deduplicated_clicks(events: DataFrame, horizon: int | None = None) -> DataFrame:
-    """Like/dislike clicks with redeliveries removed across batches.
-
-    By default every seen ``event_id`` stays in state (exact for any
-    arrival order).  With ``horizon`` the feed is taken to arrive in
-    ``event_id`` order: ``event_id`` serves as event time with a watermark
-    ``horizon`` ids behind the largest seen, so state for older ids expires.
-    That is exact while every copy arrives within ``horizon`` ids of the
-    newest event; an older copy is dropped as late, which is also right for
-    a copy.
-    """
-    rated = clicks(events)
-    if horizon is None:
-        return rated.dropDuplicates(["event_id"])
-    # Shifted so that every id lies after the initial watermark (the epoch).
-    order_time = F.timestamp_seconds(F.col("event_id") + F.lit(1 << 40))
-    return (rated.withColumn("_order", order_time)
-            .withWatermark("_order", f"{int(horizon)} seconds")
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .drop("_order"))
+def deduplicated_clicks(events: DataFrame) -> DataFrame:
+    """Like/dislike clicks with redeliveries removed across batches.  Every
+    seen ``event_id`` stays in state: exact for any arrival order."""
+    return clicks(events).dropDuplicates(["event_id"])
 
 
 # -- feedback ingestion --------------------------------------------------------
@@ -138,8 +126,7 @@ CURRENT_SCHEMA = T.StructType([
 
 def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, users: DataFrame,
                           out: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None,
-                          dedupe_horizon: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Resolve, log and upsert every click once.
 
     Per batch: resolved events go to ``feedback_log``, unresolved ones to
@@ -150,7 +137,7 @@ def start_feedback_ingest(spark: SparkSession, source: str, names: DataFrame, us
     batching.
     """
     rated = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                  max_files_per_trigger), dedupe_horizon)
+                                                  max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # One resolution per batch feeds the log, the rejects and the deltas;
@@ -213,11 +200,10 @@ DELTA_SCHEMA = T.StructType([
 
 def start_artist_stats(spark: SparkSession, source: str, names: DataFrame, users: DataFrame,
                        out: str, trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None,
-                       dedupe_horizon: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per batch, the count and exact sum of resolved ratings per artist."""
     rated = deduplicated_clicks(read_stream_table(spark, source, "listen_events",
-                                                  max_files_per_trigger), dedupe_horizon)
+                                                  max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         resolved = FB.resolved_events(batch, names, users)

@@ -106,7 +106,7 @@ def test_planted_low_rank_quality(spark):
     rows = [(u, a, 8.0 if u % 4 == a % 4 else 2.0) for u in range(200) for a in range(80)]
     df = spark.createDataFrame(rows, "user_id int, artist_id int, rating double")
     held = F.pmod(F.xxhash64("user_id", "artist_id"), F.lit(5)) == 0
-    model = M.als(**M.block_counts(spark, 16000)).fit(df.where(~held))
+    model = M.als(**M.block_counts(16000)).fit(df.where(~held))
     scored = model.transform(df.where(held)).toPandas()
     rmse = float(np.sqrt(((scored["rating"] - scored["score"]) ** 2).mean()))
     assert rmse < 1.0

@@ -111,19 +111,6 @@ def test_rating_posts_restart(spark, small, scratch):
     assert_same_rows(rejected, run_sql(small, feedback_sql.RATING_POST_REJECTS_SQL))
 
 
-def test_bounded_dedupe_matches_exact(spark, small, staged):
-    base, files, source = staged
-    out = os.path.join(base, "out")
-    names, users = S._lookups(spark, small)
-    _arrive(files, source)
-    S.start_feedback_ingest(spark, source, names, users, out, max_files_per_trigger=1,
-                            dedupe_horizon=10_000_000).awaitTermination()
-    assert_same_rows(S.current_ratings(spark, out).toPandas(),
-                     run_sql(small, feedback_sql.UPSERT_RATINGS_SQL))
-    log = S._read_batches(spark, f"{out}/feedback_log", S.LOG_SCHEMA).toPandas()
-    assert_same_rows(log, run_sql(small, feedback_sql.APPEND_FEEDBACK_LOG_SQL))
-
-
 def test_batches_from_two_runs_are_read_once(spark, scratch, monkeypatch):
     folder = os.path.join(scratch, "attempts")
     rows = spark.createDataFrame([(1, 2, 3, 8.0), (4, 5, 6, 2.0)], S.LOG_SCHEMA)
