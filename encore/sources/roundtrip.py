@@ -40,7 +40,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    # A null value that no field holds keeps quoted empty fields apart from nulls.
+    return (spark.read.schema(schema).options(**CSV_OPTIONS | {"nullValue": "\0"})
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
