@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from encore.config import LIKE_RATING
 from encore.functions.expressions import words
 from encore.functions.fold import ascii_fold
-from encore.operators.numbering import global_rank
+from encore.operators.numbering import global_rank, group_rank
 
 
 def keyword_counts(lines: DataFrame, text_col: str = "text") -> DataFrame:
@@ -28,17 +28,21 @@ def fold_vocabulary(counts: DataFrame) -> DataFrame:
     return counts.select("word", ascii_fold(F.col("word")).alias("folded"))
 
 
+def folded_counts(counts: DataFrame) -> DataFrame:
+    """``word, folded, n``."""
+    return counts.select("word", ascii_fold(F.col("word")).alias("folded"), "n")
+
+
 def keyword_bubbles(counts: DataFrame) -> DataFrame:
     """``word, folded, n, rank`` by count descending, then folded label, then
     word (code point order)."""
-    folded = counts.select("word", ascii_fold(F.col("word")).alias("folded"), "n")
-    ranked = global_rank(folded, [F.col("n").desc(), F.col("folded").asc(), F.col("word").asc()])
+    ranked = global_rank(folded_counts(counts), [F.col("n").desc(), F.col("folded").asc(), F.col("word").asc()])
     return ranked.select("word", "folded", "n", F.col("rank").cast("int").alias("rank"))
 
 
-def merged_bubbles(bubbles: DataFrame) -> DataFrame:
+def merged_bubbles(words: DataFrame) -> DataFrame:
     """One bubble per non-empty folded label, counts summed."""
-    merged = (bubbles.where(F.col("folded") != "")
+    merged = (words.where(F.col("folded") != "")
               .groupBy("folded").agg(F.sum("n").cast("long").alias("n")))
     ranked = global_rank(merged, [F.col("n").desc(), F.col("folded").asc()])
     return ranked.select("folded", "n", F.col("rank").cast("int").alias("rank"))
@@ -52,3 +56,11 @@ def favorite_keywords(ratings: DataFrame, catalog: DataFrame,
     named = favourites.join(catalog.select("artist_id", "artist_name"), "artist_id")
     return (named.select("user_id", F.explode(words(F.col("artist_name"))).alias("word"))
             .groupBy("user_id", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def listener_bubbles(favourites: DataFrame) -> DataFrame:
+    """``user_id, word, folded, n, rank``: each listener's favourite words by
+    count descending, then folded label, then word (code point order)."""
+    folded = favourites.select("user_id", "word", ascii_fold(F.col("word")).alias("folded"), "n")
+    ranked = group_rank(folded, ["user_id"], [F.col("n").desc(), F.col("folded").asc(), F.col("word").asc()])
+    return ranked.select("user_id", "word", "folded", "n", "rank")

@@ -68,3 +68,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     return (ordered.join(F.broadcast(offsets), "_pid")
             .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
             .drop("_pid", "_pos", "_offset"))
+
+
+def group_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Add a 1-based, gap-free int ``rank_col`` by ``order`` within ``groups``
+    (non-null columns).  Large groups are ranked by many tasks."""
+    placed = global_rank(df, [*map(F.col, groups), *order], "_place")
+    first = placed.groupBy(*groups).agg(F.min("_place").alias("_first"))
+    return (placed.join(first, list(groups))
+            .withColumn(rank_col, (F.col("_place") - F.col("_first") + 1).cast("int")).drop("_place", "_first"))

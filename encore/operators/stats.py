@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.config import MIN_RATINGS
-from encore.operators.numbering import global_rank
+from encore.operators.numbering import global_rank, group_rank
 
 
 def exact_mean(sum_col: F.Column, n_col: F.Column) -> F.Column:
@@ -40,3 +40,15 @@ def artist_popularity(ratings: DataFrame) -> DataFrame:
 
 def other_users_ratings(ratings: DataFrame, user_id: int = 0) -> DataFrame:
     return ratings.where(F.col("user_id") != F.lit(user_id))
+
+
+def popularity_by_country(plays: DataFrame, countries: DataFrame) -> DataFrame:
+    """Artists ranked within each country by rating rows, ties by ascending id.
+
+    ``plays`` has ``user_id, artist_id, plays, rating``; ``countries`` has one
+    ``country`` per ``user_id``.  Other listeners' plays are left out.
+    """
+    totals = plays.join(countries, "user_id").groupBy("country", "artist_id").agg(
+        F.sum(F.col("plays").cast("decimal(28,0)")).alias("n_plays"), F.count("rating").alias("n_ratings"))
+    ranked = group_rank(totals, ["country"], [F.col("n_ratings").desc(), F.col("artist_id").asc()])
+    return ranked.select("country", "artist_id", "n_plays", "n_ratings", "rank")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from encore.config import LIST_SIZE, dataset_root
 from encore.functions.expressions import sha1_hex
 from encore.operators import feedback as FB
+from encore.operators import stats as S
 from encore.operators import tracks as TR
 from encore.plans.model import current_snapshot, rank_listeners
-from encore.plans.prepare import catalog, prepared, training_ratings, user_ids
+from encore.plans.prepare import MAX_BROADCAST_KEYS, catalog, prepared, training_ratings, user_ids
 from encore.sources import roundtrip
 from encore.sources.publish import new_version, publish, read_current, version_path
 from encore.sources.schemas import CATALOG, RATINGS
@@ -68,6 +69,20 @@ def link_accounts_to_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
                     .otherwise(F.coalesce("n_lines", F.lit(0).cast("long"))).alias("n_lines")))
 
 
+def artist_popularity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, ratings and rank of every artist in each market.  A listener
+    counts in the country of their latest account that names one."""
+    ready = prepared(spark, data_dir)
+    accounts = read_table(spark, data_dir, "accounts").where(F.col("country").isNotNull())
+    latest = accounts.groupBy(sha1_hex(F.col("email")).alias("user_sha1")).agg(
+        F.max_by("country", F.struct("signup_ts", "account_id")).alias("country"))
+    users = ready.table(spark, "users")
+    countries = users.join(latest, "user_sha1").select("user_id", "country")
+    if users.count() <= MAX_BROADCAST_KEYS:
+        countries = F.broadcast(countries)
+    return S.popularity_by_country(ready.table(spark, "scaled").where(F.col("plays") >= 0), countries)
+
+
 def export_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training ratings as a headerless CSV folder; read it back."""
     folder = version_path(dataset_root(spark, data_dir), "ratings_csv", new_version())

@@ -1,7 +1,7 @@
 """Plain-SQL statements of the catalog-side jobs in ``encore.plans.catalog``, over
 tables named as the inputs."""
 
-from encore.plans.prepare_sql import ARTIST_CATALOG_SQL, ARTISTS_CTE, PREPARE_RATINGS_SQL, USERS_CTE
+from encore.plans.prepare_sql import ARTIST_CATALOG_SQL, ARTISTS_CTE, PREPARE_RATINGS_SQL, SCALED_CTE, USERS_CTE
 
 RESOLVE_TRACK_SQL = "WITH" + ARTISTS_CTE + """,
 top AS (
@@ -40,6 +40,23 @@ FROM accounts a
 LEFT JOIN users u ON u.user_sha1 = sha1(a.email)
 LEFT JOIN lines l ON l.user_sha1 = sha1(a.email)"""
 
+ARTIST_POPULARITY_BY_COUNTRY_SQL = "WITH" + SCALED_CTE + """,
+markets AS (
+  SELECT u.user_id, a.country
+  FROM (SELECT sha1(email) AS user_sha1, country, row_number() OVER (
+          PARTITION BY email ORDER BY signup_ts DESC NULLS LAST, account_id DESC NULLS LAST) AS r
+        FROM accounts WHERE country IS NOT NULL) a
+  JOIN users u ON u.user_sha1 = a.user_sha1
+  WHERE a.r = 1
+),
+totals AS (
+  SELECT country, artist_id, sum(plays) AS n_plays, count(rating) AS n_ratings
+  FROM scaled JOIN markets USING (user_id) WHERE plays >= 0 GROUP BY country, artist_id
+)
+SELECT country, artist_id, CAST(n_plays AS DECIMAL(38, 0)) AS n_plays, n_ratings,
+       CAST(row_number() OVER (PARTITION BY country ORDER BY n_ratings DESC, artist_id) AS INTEGER) AS rank
+FROM totals"""
+
 EXPORT_RATINGS_CSV_SQL = PREPARE_RATINGS_SQL
 
 EXPORT_CATALOG_CSV_SQL = ARTIST_CATALOG_SQL

@@ -29,7 +29,7 @@ def keyword_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_bubbles_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.merged_bubbles(K.keyword_bubbles(keyword_counts(spark, data_dir)))
+    return K.merged_bubbles(K.folded_counts(keyword_counts(spark, data_dir)))
 
 
 def favorite_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,11 @@ def favorite_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.favorite_keywords(ready.table(spark, "ratings"), ready.table(spark, "catalog"))
 
 
+def listener_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bubble chart of each listener's favourite artists."""
+    return K.listener_bubbles(favorite_keywords(spark, data_dir))
+
+
 def scan_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tag text as a plain UTF-8 text folder, one line per row,
     and read the folder back as lines."""

@@ -12,10 +12,11 @@ application share the snapshot of their dataset instead of refitting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore import config
@@ -88,9 +89,11 @@ def block_counts(n_ratings: int, ratings_per_block: int = 100_000) -> dict:
 
 def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
                  artist_names: DataFrame, name: str = SNAPSHOT,
-                 stored_ratings: str | None = None, stored_catalog: str | None = None) -> Snapshot:
+                 stored_ratings: str | None = None, stored_catalog: str | None = None,
+                 add_tables: Callable[[Snapshot], None] | None = None) -> Snapshot:
     """Fit on ``ratings`` and publish stats, model and a manifest of the
-    ratings and catalog used.  Tables already stored (``stored_ratings``,
+    ratings and catalog used; ``add_tables`` may write more tables into the
+    snapshot's path before it becomes current.  Tables already stored (``stored_ratings``,
     ``stored_catalog``) are referenced, not copied; others are written into
     the snapshot first, so the model is always fitted on stored data."""
     ensure_checkpoint_dir(spark)
@@ -112,8 +115,11 @@ def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
     _FITTED[base.rsplit("/v=", 1)[0]] = (base, model)
     manifest = spark.createDataFrame([(stored_ratings, stored_catalog)], "ratings string, catalog string")
     manifest.coalesce(1).write.mode("overwrite").json(f"{base}/manifest")
+    snap = Snapshot(base, stored_ratings, stored_catalog)
+    if add_tables is not None:
+        add_tables(snap)
     commit_version(spark, root, name, version)
-    return Snapshot(base, stored_ratings, stored_catalog)
+    return snap
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -268,9 +274,36 @@ def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     held = F.pmod(F.col("user_id").cast("long") * 7 + F.col("artist_id").cast("long") * 13, F.lit(5)) == 0
     train_rows = ratings.where(~held).cache()
     model = als(**block_counts(train_rows.count())).fit(train_rows)
+    train_rows.unpersist()
     scored = model.setColdStartStrategy("nan").transform(ratings.where(held))
     covered = ~F.isnan("score")
     return scored.agg(
         F.count(F.lit(1)).alias("n_heldout"),
         F.count(F.when(covered, F.lit(1))).alias("n_scored"),
         F.sqrt(F.avg(F.when(covered, F.pow(F.col("rating") - F.col("score"), 2)))).alias("rmse"))
+
+
+def agreement(scored: DataFrame) -> DataFrame:
+    """``user_id, n_liked, n_disliked, agreement`` from ``user_id, liked,
+    score`` rows: the share of a listener's (liked, disliked) combinations in
+    which the liked one scores higher, equal scores counting one half.
+
+    Counts per score are summed in score order, so no combinations are made.
+    """
+    counts = scored.groupBy("user_id", "score").agg(
+        F.count_if("liked").alias("_up"), F.count_if(~F.col("liked")).alias("_down"))
+    below = Window.partitionBy("user_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("_up") * (F.coalesce(F.sum("_down").over(below), F.lit(0)) + F.col("_down") / 2)
+    totals = counts.withColumn("_won", won).groupBy("user_id").agg(
+        F.sum("_up").alias("n_liked"), F.sum("_down").alias("n_disliked"), F.sum("_won").alias("_won"))
+    return totals.where("n_liked > 0 and n_disliked > 0").select(
+        "user_id", "n_liked", "n_disliked",
+        (F.col("_won") / (F.col("n_liked").cast("double") * F.col("n_disliked"))).alias("agreement"))
+
+
+def feedback_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener, how often the model, trained on plays alone, scores
+    artists they liked above artists they disliked."""
+    current = FB.upsert_ratings(resolved_feedback(spark, data_dir))
+    pairs = current.select("user_id", "artist_id", (F.col("rating") == config.LIKE_RATING).alias("liked"))
+    return agreement(current_snapshot(spark, data_dir).model().transform(pairs))

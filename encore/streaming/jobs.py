@@ -11,8 +11,8 @@ that a replayed micro-batch changes nothing:
   the checkpoint, so a copy arriving in a later batch is still recognised
   after a restart;
 * playlist counters are per-session state of ``applyInPandasWithState``;
-  since clicks arrive in ``event_id`` order, an id at or below a session's
-  last one is a redelivery, so the counters alone skip copies;
+  a click at or below a session's last id gets no slot, and is a redelivery
+  or, when no slot was written for it, a late click that is kept apart;
 * current ratings are per-batch upsert deltas, folded on read and
   compacted on demand.
 
@@ -240,6 +240,8 @@ SLOT_SCHEMA = T.StructType([
     T.StructField("list_no", T.LongType()), T.StructField("slot", T.IntegerType()),
     T.StructField("artist_name", T.StringType()), T.StructField("rating", T.DoubleType())])
 
+SLOT_COLUMNS = ["event_id", "user_sha1", "session_id", "n", "list_no", "slot"]
+
 
 def _advance_sessions(list_length: int):
     def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -250,21 +252,19 @@ def _advance_sessions(list_length: int):
         ids = rows["event_id"].to_numpy(dtype=np.int64)
         order = np.argsort(ids, kind="stable")
         ids = ids[order]
-        # Drop redeliveries: ids already counted, and repeats within the batch.
-        keep = (ids > last) & np.r_[True, ids[1:] != ids[:-1]]
-        if not keep.any():
-            return
-        picked = order[keep]
-        ids = ids[keep]
-        positions = n + np.arange(1, ids.size + 1, dtype=np.int64)
-        state.update((int(positions[-1]), int(ids[-1])))
+        once = np.r_[True, ids[1:] != ids[:-1]]
+        order, ids = order[once], ids[once]
+        new = ids > last
+        positions = np.where(new, n + np.cumsum(new), 0)
+        if new.any():
+            state.update((int(positions[-1]), int(ids[-1])))
         yield pd.DataFrame({
             "event_id": ids,
             "user_sha1": user_sha1, "session_id": session_id,
-            "n": positions, "list_no": (positions - 1) // list_length,
-            "slot": ((positions - 1) % list_length).astype(np.int32),
-            "artist_name": rows["artist_name"].to_numpy()[picked],
-            "rating": rows["rating"].to_numpy(dtype=np.float64)[picked],
+            "n": positions, "list_no": np.where(new, (positions - 1) // list_length, -1),
+            "slot": np.where(new, (positions - 1) % list_length, -1).astype(np.int32),
+            "artist_name": rows["artist_name"].to_numpy()[order],
+            "rating": rows["rating"].to_numpy(dtype=np.float64)[order],
         })
     return advance
 
@@ -272,10 +272,10 @@ def _advance_sessions(list_length: int):
 def session_slots(clicks: DataFrame, list_length: int = PLAYLIST_LENGTH) -> DataFrame:
     """Streaming playlist positions: one counter per (listener, session).
 
-    Events of a session must arrive in ``event_id`` order across batches;
-    an event at or below the session's last id is a redelivery and is
-    skipped, so the counter state alone removes redeliveries and no
-    per-event deduplication state is kept."""
+    Events of a session should arrive in ``event_id`` order across batches.
+    An event at or below the session's last id is a redelivery or came late;
+    it is passed on with ``n`` 0 and no slot (-1), and the written events tell
+    which it is.  So no per-event deduplication state is kept."""
     return clicks.groupBy("user_sha1", "session_id").applyInPandasWithState(
         _advance_sessions(list_length), SLOT_SCHEMA, SLOT_STATE, "append",
         GroupStateTimeout.NoTimeout)
@@ -284,17 +284,36 @@ def session_slots(clicks: DataFrame, list_length: int = PLAYLIST_LENGTH) -> Data
 def start_playlist_slots(spark: SparkSession, source: str, out: str,
                          trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per batch, playlist positions go to ``slots`` and events at or below
+    their session's last id to ``unplaced`` (see ``late_clicks``)."""
     events = read_stream_table(spark, source, "listen_events", max_files_per_trigger)
-    slots = session_slots(clicks(events)).drop("artist_name", "rating")
-    writer = slots.writeStream.format("parquet").option("path", f"{out}/slots").outputMode("append")
-    return _run(writer, f"{out}/_checkpoint", trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*SLOT_COLUMNS).persist()
+        _write_batch(batch.where("n > 0"), f"{out}/slots", batch_id)
+        _write_batch(batch.where("n = 0"), f"{out}/unplaced", batch_id)
+        batch.unpersist()
+
+    return _run(session_slots(clicks(events)).writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
+
+
+def written_slots(spark: SparkSession, out: str) -> DataFrame:
+    return _read_batches(spark, f"{out}/slots", T.StructType([SLOT_SCHEMA[c] for c in SLOT_COLUMNS]))
+
+
+def late_clicks(spark: SparkSession, out: str) -> DataFrame:
+    """``event_id, user_sha1, session_id`` of clicks that arrived after later
+    clicks of their session were placed, each once; copies of placed clicks
+    are not among them."""
+    keys = ["event_id", "user_sha1", "session_id"]
+    unplaced = _read_batches(spark, f"{out}/unplaced", T.StructType([SLOT_SCHEMA[c] for c in keys]))
+    return unplaced.distinct().join(written_slots(spark, out), "event_id", "left_anti")
 
 
 def stream_playlist_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_root(spark, data_dir, "playlist_slots")
     start_playlist_slots(spark, stream_source(data_dir, "listen_events"), out).awaitTermination()
-    return spark.read.parquet(f"{out}/slots").select(
-        "event_id", "user_sha1", "session_id", "n", "list_no", "slot")
+    return written_slots(spark, out)
 
 
 # -- rating uploads ------------------------------------------------------------
@@ -353,7 +372,11 @@ def start_model_refresh(spark: SparkSession, data_dir: str, source: str, names:
     def process(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
         batch = batch.persist()
-        resolved = FB.resolved_events(batch, names, users)
+        # Clicks without a slot came late or again; only those not logged yet are new.
+        earlier = _read_batches(bspark, f"{out}/feedback_log", LOG_SCHEMA, with_batch=True)
+        again = (batch.where("n = 0").select("event_id")
+                 .join(earlier.where(F.col("batch_id") < batch_id), "event_id", "left_semi"))
+        resolved = FB.resolved_events(batch.join(again, "event_id", "left_anti"), names, users)
         _write_batch(FB.feedback_log(resolved), f"{out}/feedback_log", batch_id)
         boundary = (batch.where(F.col("slot") == 0).select("user_sha1")
                     .join(users, "user_sha1").select("user_id").distinct())

@@ -21,13 +21,26 @@ def test_play_log_tsv_keeps_file_order(spark, scratch):
         f.write("\n".join(lines[1200:]) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        got = raw.read_play_log_tsv(spark, folder).orderBy("line_no").collect()
+        plays, malformed = raw.read_play_log_tsv(spark, folder)
+        got = plays.orderBy("line_no").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line_no for r in got] == list(range(2000))
     assert [r.plays for r in got][:5] == [0, 10, 20, 30, 40]
     assert got[5].artist_mbid is None and got[5].artist_name == "No key"
     assert got[1999].artist_name == 'Name, "1999"'
+    assert malformed.count() == 0
+
+
+def test_malformed_tsv_lines_are_kept_apart(spark, scratch):
+    path = os.path.join(scratch, "malformed.tsv")
+    # Made-up lines: good, three fields, five fields, no number, no count, empty, beyond 64 bits.
+    lines = ["u\tm\t a \t-3", "u\tm\ta", "u\tm\ta\t1\t2", "u\tm\ta\t1.5", "u\t\t\t", "", "u\tm\ta\t99999999999999999999"]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(lines))
+    plays, malformed = raw.read_play_log_tsv(spark, path)
+    assert sorted(map(tuple, plays.collect())) == [(0, "u", "m", " a ", -3), (4, "u", None, "", None)]
+    assert sorted(map(tuple, malformed.collect())) == [(i, lines[i]) for i in (1, 2, 3, 5, 6)]
 
 
 def test_clean_ratings_and_artists(spark):

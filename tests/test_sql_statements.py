@@ -44,6 +44,7 @@ JOBS = [
     (catalog, catalog_sql, "resolve_track"),
     (catalog, catalog_sql, "pseudonymize_accounts"),
     (catalog, catalog_sql, "link_accounts_to_listeners"),
+    (catalog, catalog_sql, "artist_popularity_by_country"),
     (catalog, catalog_sql, "export_ratings_csv"),
     (catalog, catalog_sql, "export_catalog_csv"),
     (catalog, catalog_sql, "load_catalog"),
@@ -56,7 +57,7 @@ DIRTY = {"ingest_play_log", "play_log_rejects", "user_dictionary", "artist_dicti
          "scaled_plays", "prepare_ratings", "artist_catalog", "catalog_name_conflicts",
          "injected_top_k", "feedback_rejects", "upsert_ratings", "playlist_slots",
          "parse_rating_posts", "rating_post_rejects", "resolve_track", "export_catalog_csv",
-         "keyword_counts", "link_accounts_to_listeners"}
+         "keyword_counts", "link_accounts_to_listeners", "artist_popularity_by_country"}
 
 
 @pytest.mark.parametrize("module,sql_module,name", JOBS, ids=[j[2] for j in JOBS])

@@ -79,6 +79,18 @@ def test_playlist_slots_restart(spark, small, staged):
     assert_same_rows(got, run_sql(small, feedback_sql.PLAYLIST_SLOTS_SQL))
 
 
+def test_clicks_in_the_wrong_order_are_all_accounted_for(spark, small, staged):
+    base, files, source = staged
+    out = os.path.join(base, "out")
+    for later_first in (files[2:], files[:2]):
+        _arrive(later_first, source)
+        S.start_playlist_slots(spark, source, out).awaitTermination()
+    placed = [r.event_id for r in S.written_slots(spark, out).collect()]
+    late = [r.event_id for r in S.late_clicks(spark, out).collect()]
+    expected = run_sql(small, feedback_sql.PLAYLIST_SLOTS_SQL)["event_id"]
+    assert late and sorted(placed + late) == sorted(expected)
+
+
 def test_artist_stats_restart(spark, small, staged):
     from encore.plans.prepare import training_ratings
 
