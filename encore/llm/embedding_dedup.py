@@ -2,7 +2,8 @@
 
 Close vectors fall close together on most random lines.  A pair is verified
 exactly when it lies within one window on at least so many lines that pairs
-at the threshold pass with probability ``RECALL``.  Vectors are sorted along
+at the threshold pass with probability ``RECALL``; other pairs that are
+verified along with it count as well.  Vectors are sorted along
 their strongest direction into blocks, and only blocks that this direction
 does not rule out meet.
 """
@@ -82,7 +83,8 @@ def _compare(left: np.ndarray, right: np.ndarray, same: bool, threshold: float)
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         if len(rows):
             exact = left[start + rows] @ right[begin + columns].T >= threshold
-            exact &= near[np.ix_(rows, columns)]
+            if same:
+                exact &= columns > rows[:, None]
             if exact.any():
                 yield start + rows, begin + columns, exact
 

@@ -110,3 +110,14 @@ def test_embedding_groups_equal_all_pairs(spark, monkeypatch, block):
     assert links * 0.98 <= sum(got[i][0] for i in units) <= links
     assert np.mean([got[i] == (len(near[i]), expected[i]) for i in units]) > 0.9
     assert embedding_dedup.embedding_groups(df.where("false")).collect() == []
+
+
+def test_verified_pairs_all_count():
+    rnd = np.random.default_rng(2)
+    vectors = rnd.normal(size=64) + rnd.normal(0, 0.32, (400, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.9
+    found = sum(int(linked.sum()) for *_, linked in embedding_dedup._compare(units, units, False, 0.9))
+    assert 20_000 < near.sum() == found
+    for rows, columns, linked in embedding_dedup._compare(units, units, True, 0.9):
+        assert (rows[:, None] < columns)[linked].all()
