@@ -11,17 +11,19 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from encore.llm.columns import quoted, texts, with_text_columns
+from encore.llm.columns import quoted, slices, texts, with_text_columns
 
 BLANK = "▁"                  # how the vocabulary writes a space
 WORD = re.compile(" *[^ ]+| +")
 TABLE_WORDS = 1 << 16
-TABLE_SAMPLE_ROWS = 2_000         # rows that the frequent words are taken from; affects speed only
+DISTINCT = 200_000                # words counted in a task before it passes their counts on
 CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
 
@@ -70,14 +72,26 @@ class Counts:
 
 
 def frequent_words(df: DataFrame, text_col: str, model: bytes,
-                   sample_rows: int = TABLE_SAMPLE_ROWS,
                    words: int = TABLE_WORDS) -> dict[str, int]:
-    """Token counts of the most frequent words of a few rows, at most ``words`` of them."""
-    seen: Counter[str] = Counter()
-    sample = df.select(F.substring(F.col(quoted(text_col)).cast("string"), 1, 20_000)).limit(sample_rows)
-    for (text,) in sample.toLocalIterator():
-        seen.update(WORD.findall(" " + (text or "").replace(BLANK, " ")))
-    top = [w for w, n in seen.most_common(words) if n > 1 and 1 < len(w) <= CACHED_LENGTH]
+    """Token counts of the most frequent words of all texts, at most ``words`` of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+
+        def told() -> pa.RecordBatch:
+            kept = {w: n for w, n in seen.items() if 1 < len(w) <= CACHED_LENGTH}
+            return pa.RecordBatch.from_arrays([pa.array(list(kept), type=pa.string()),
+                                               pa.array(list(kept.values()), type=pa.int64())], names=["word", "n"])
+        for batch in slices(batches):
+            for text in texts(batch.column(0)):
+                seen.update(WORD.findall(" " + text.replace(BLANK, " ")))
+                if len(seen) > DISTINCT:
+                    yield told()
+                    seen.clear()
+        yield told()
+
+    counts = (df.select(F.col(quoted(text_col)).cast("string")).mapInArrow(run, "word string, n long")
+              .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(words).collect()]
     return dict(zip(top, Counts(model).encode([w[1:] for w in top])))
 
 

@@ -166,3 +166,9 @@ def test_empty_tables(spark):
     assert decontaminate.find_passages(none, benchmark).collect() == []
     some = frame(spark, ["a b"])
     assert decontaminate.find_passages(some, benchmark.where("false")).first().spans == []
+
+
+def test_frequent_words_come_from_all_texts(spark):
+    texts = ["first"] * 2_500 + ["x " * 15_000 + "late late late"] * 3
+    found = token_counts.frequent_words(frame(spark, texts).coalesce(1), "text", token_counts.read_model(), words=3)
+    assert set(found) == {" x", " first", " late"}
