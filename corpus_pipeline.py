@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of ten or more words of a benchmark item."""
-    return _sized(decontaminate.remove_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return _sized(decontaminate.remove_every_passage(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

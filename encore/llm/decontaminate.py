@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from encore.config import checkpointed
 from encore.llm.columns import TEXT, others, quoted
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -275,8 +276,23 @@ def remove_passages(df: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     Settings are those of :func:`find_passages`.  Null texts stay null.  The
     words on both sides of a cut become neighbours; should they form a passage
-    in turn, a second call removes it.
+    in turn, :func:`remove_every_passage` removes it.
     """
+    return _cut_once(df, benchmark, text_col, **settings).select("row.*")
+
+
+def remove_every_passage(df: DataFrame, benchmark: DataFrame, text_col: str = "text", **settings) -> DataFrame:
+    """Like :func:`remove_passages`, repeated on the texts that changed until no passage is left."""
+    made = checkpointed(_cut_once(df, benchmark, text_col, **settings))
+    done = made.where("not changed")
+    while not (changed := made.where("changed")).isEmpty():
+        made = checkpointed(_cut_once(changed.select("row.*"), benchmark, text_col, **settings))
+        done = done.union(made.where("not changed"))
+    return done.select("row.*")
+
+
+def _cut_once(df: DataFrame, benchmark: DataFrame, text_col: str, **settings) -> DataFrame:
+    """``row``, a row of ``df`` without the passages found in its text, and whether that ``changed`` it."""
     @F.udf("string")
     def cut(text, spans):
         return text and cut_spans(text, [(s["first"], s["end"]) for s in spans])
@@ -285,7 +301,8 @@ def remove_passages(df: DataFrame, benchmark: DataFrame, text_col: str = "text",
     found = find_passages(df.select(row, F.col(quoted(text_col)).alias("text")), benchmark, "text", **settings)
     hit = F.size("spans") > 0
     clean = F.when(hit, cut(F.when(hit, F.col("text")), F.col("spans"))).otherwise(F.col("text"))
-    return found.select(*[clean.alias(c) if c == text_col else F.col("row." + quoted(c)) for c in df.columns])
+    columns = [clean.alias(c) if c == text_col else F.col("row." + quoted(c)).alias(c) for c in df.columns]
+    return found.select(F.struct(*columns).alias("row"), hit.alias("changed"))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,14 @@ def test_empty_tables(spark):
     assert decontaminate.find_passages(some, benchmark.where("false")).first().spans == []
 
 
+def test_passages_that_a_cut_joins_are_removed(spark):
+    benchmark = spark.createDataFrame([(1, "a b c d e f"), (2, "u v w x y")], "item_id long, text string")
+    texts = ["start a b c u v w x y d e f end", "a b c d", None, "out u v w x y"]
+    got = {r.doc_id: r.text for r in decontaminate.remove_every_passage(frame(spark, texts), benchmark, width=5).collect()}
+    assert decontaminate.words(got[0]) == ["start", "end"]
+    assert (got[1], got[2], decontaminate.words(got[3])) == ("a b c d", None, ["out"])
+
+
 def test_frequent_words_come_from_all_texts(spark):
     texts = ["first"] * 2_500 + ["x " * 15_000 + "late late late"] * 3
     found = token_counts.frequent_words(frame(spark, texts).coalesce(1), "text", token_counts.read_model(), words=3)
