@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore import config
@@ -289,11 +289,22 @@ def agreement(scored: DataFrame) -> DataFrame:
     which the liked one scores higher, equal scores counting one half.
 
     Counts per score are summed in score order, so no combinations are made.
+    Scores are dealt by range and each range starts from the sum of those
+    below it, so many tasks share a listener with much feedback.
     """
     counts = scored.groupBy("user_id", "score").agg(
         F.count_if("liked").alias("_up"), F.count_if(~F.col("liked")).alias("_down"))
-    below = Window.partitionBy("user_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    won = F.col("_up") * (F.coalesce(F.sum("_down").over(below), F.lit(0)) + F.col("_down") / 2)
+    ranges = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = checkpointed(counts.repartitionByRange(ranges, "user_id", "score").withColumn("_range", F.spark_partition_id()))
+
+    def below(groups: list[str], order: str) -> Column:
+        before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_down").over(before), F.lit(0))
+
+    starts = (counts.groupBy("user_id", "_range").agg(F.sum("_down").alias("_down"))
+              .select("user_id", "_range", below(["user_id"], "_range").alias("_start")))
+    won = F.col("_up") * (F.col("_start") + F.col("_below") + F.col("_down") / 2)
+    counts = counts.withColumn("_below", below(["user_id", "_range"], "score")).join(starts, ["user_id", "_range"])
     totals = counts.withColumn("_won", won).groupBy("user_id").agg(
         F.sum("_up").alias("n_liked"), F.sum("_down").alias("n_disliked"), F.sum("_won").alias("_won"))
     return totals.where("n_liked > 0 and n_disliked > 0").select(

@@ -51,6 +51,15 @@ def test_agreement_equals_all_combinations(spark):
     assert got == expected
 
 
+def test_agreement_orders_no_listener_in_one_task(spark):
+    rows = spark.range(20_000).selectExpr("1 AS user_id", "id % 3 = 0 AS liked", "CAST(id AS float) AS score")
+    found = M.agreement(rows)
+    assert found.first().agreement == pytest.approx(0.5, abs=1e-3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    ordered = [line for line in plan.split("\n") if "Window" in line and "score" in line]
+    assert ordered and all("_range" in line for line in ordered)
+
+
 def test_feedback_agreement_lies_between_0_and_1(spark, small):
     rows = M.feedback_agreement(spark, small).collect()
     assert rows and all(0 <= r.agreement <= 1 and r.n_liked and r.n_disliked for r in rows)
