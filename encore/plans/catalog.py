@@ -1,18 +1,16 @@
-"""Catalog-side jobs: track choice, playlists with tracks, accounts and
-the file exports of ratings and catalog."""
+"""Catalog-side jobs: track choice, accounts and the file exports of ratings
+and catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.config import LIST_SIZE, dataset_root
+from encore.config import dataset_root
 from encore.functions.expressions import sha1_hex
-from encore.operators import feedback as FB
 from encore.operators import stats as S
 from encore.operators import tracks as TR
-from encore.plans.model import current_snapshot, rank_listeners
-from encore.plans.prepare import MAX_BROADCAST_KEYS, catalog, prepared, training_ratings, user_ids
+from encore.plans.prepare import MAX_BROADCAST_KEYS, catalog, prepared, training_ratings
 from encore.sources import roundtrip
 from encore.sources.publish import new_version, publish, read_current, version_path
 from encore.sources.schemas import CATALOG, RATINGS
@@ -28,29 +26,6 @@ def resolve_track(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_table(spark, data_dir, "album_tracks"))
 
 
-def playlist_with_tracks(spark: SparkSession, data_dir: str, k: int = LIST_SIZE) -> DataFrame:
-    """For every like/dislike click, the artist its playlist slot plays from
-    the listener's current recommendation list and the track chosen for it.
-
-    Slot ``s`` of a list plays the artist ranked ``s + 1``.  Clicks of
-    listeners outside the dictionary, or slots beyond a short list, keep
-    null artist and track columns.
-    """
-    users = user_ids(spark, data_dir)
-    events = FB.feedback_to_rating(read_table(spark, data_dir, "listen_events"))
-    slots = (FB.playlist_slots(events).join(users, "user_sha1", "left")
-             .withColumn("_rank", (F.col("slot") + 1).cast("int")))
-    listeners = slots.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    lists = rank_listeners(spark, current_snapshot(spark, data_dir), k, listeners=listeners)
-    lists = lists.select("user_id", F.col("rank").alias("_rank"), "artist_id", "artist_name", "score")
-    tracks = resolve_track(spark, data_dir).select("artist_id", "track_id",
-                                                   F.col("source").alias("track_source"))
-    return (slots.join(lists, ["user_id", "_rank"], "left")
-            .join(tracks, "artist_id", "left")
-            .select("event_id", "user_sha1", "session_id", "user_id", "n", "list_no", "slot",
-                    "artist_id", "artist_name", "score", "track_id", "track_source"))
-
-
 def pseudonymize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "accounts")
     return accounts.select("account_id", sha1_hex(F.col("email")).alias("user_sha1"))

@@ -62,6 +62,17 @@ def current_version(spark: SparkSession, root: str, name: str, source: str | Non
     return None if row is None else row["v"]
 
 
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All committed versions, oldest first; for tables that each version adds to."""
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).json(f"{root}/{name}/{_LOG}")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return []  # no version was ever committed
+    return sorted({row["version"] for row in log.select("version").collect()})
+
+
 def current_record(spark: SparkSession, root: str, name: str) -> tuple[str, str | None] | None:
     """(version, source) of the newest committed version, or None."""
     version = current_version(spark, root, name)
