@@ -332,27 +332,35 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(df: DataFrame, text_col: str = "text", tokenizer: str | None = None) -> DataFrame:
+def encode_texts(df: DataFrame, text_col: str = "text", tokenizer: str | None = None,
+                 decoded: str | None = None) -> DataFrame:
     """``df`` with ``token_ids`` (binary: little-endian unsigned 32-bit ids) and ``n_tokens``.
 
+    With ``decoded``, a column of that name holds the text that the ids decode to.
+    It is made in the same pass, from the same copy of the vocabulary.
+
     ``tokenizer`` is the path of a byte-level BPE file in the ``tokenizers``
     JSON format, read once by the caller.  Special strings inside a text get
     their special id, as that library's default does.  A null or empty text
-    has no tokens; repeated rows are encoded alike; input columns named
-    ``token_ids`` or ``n_tokens`` are replaced.
+    has no tokens; repeated rows are encoded alike; input columns with the
+    name of a new one are replaced.
     """
     source = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def start():
-        encoder = Encoder(Merges.from_json(source.value))
+        merges = Merges.from_json(source.value)
+        encoder, decoder = Encoder(merges), Decoder(merges) if decoded else None
 
         def step(column):
             packed = encoder.encode_all(list(texts(column)))
-            return [packed, [len(p) // 4 for p in packed]]
+            made = [packed, [len(p) // 4 for p in packed]]
+            return [*made, list(map(decoder.decode, packed))] if decoder else made
         return step
 
-    return with_text_columns(df, text_col, [StructField("token_ids", BinaryType()),
-                                            StructField("n_tokens", LongType())], start)
+    fields = [StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())]
+    if decoded:
+        fields.append(StructField(decoded, StringType()))
+    return with_text_columns(df, text_col, fields, start)
 
 
 def decode_ids(df: DataFrame, ids_col: str = "token_ids", into: str = "decoded",
@@ -377,7 +385,6 @@ def decode_ids(df: DataFrame, ids_col: str = "token_ids", into: str = "decoded",
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(documents).drop("text")
-    return decode_ids(encoded).select(
+    return encode_texts(documents, decoded="decoded").select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -43,3 +43,15 @@ def test_quality_of_odd_rows(spark):
     for labelled in (docs, docs.where("false"), docs.where("doc_id = 3")):
         scores = [r.score for r in quality.with_quality(docs, quality.fit_quality(labelled)).collect()]
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
+
+
+def test_columns_with_names_that_stages_use(spark, small, scratch):
+    docs = spark.read.parquet(f"{small}/documents.parquet").drop("n_chars").selectExpr(
+        "*", "doc_id as quality", "doc_id as N_lines", "doc_id as n_dropped", "doc_id as n_tokens")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small)
+        assert kept.columns == docs.columns
+        assert kept.where("quality = doc_id and N_lines = doc_id and n_dropped = doc_id and n_tokens = doc_id").count() > 0
+    out = corpus_pipeline.encode_documents(spark, docs, small)
+    assert sorted(out.columns) == sorted([*docs.columns, "token_ids"])
+    out.write.parquet(f"{scratch}/clashing_columns")
