@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.publish import is_missing
 from encore.sources.schemas import FEEDBACK_LOG_LINE
 
 FILE_PATTERN = r"^user_(-?[0-9]+)\.file$"
@@ -74,7 +76,14 @@ def write_user_files(log: DataFrame, folder: str) -> int:
 
 
 def read_user_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``user_id, artist_id, rating`` from every ``user_<id>.file`` in ``folder``."""
-    lines = spark.read.schema(FEEDBACK_LOG_LINE).csv(f"{folder}/user_*.file")
+    """``user_id, artist_id, rating`` from every ``user_<id>.file`` in ``folder``;
+    no rows if there is none, as after writing an empty log."""
+    try:
+        lines = spark.read.schema(FEEDBACK_LOG_LINE).csv(f"{folder}/user_*.file")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], FEEDBACK_LOG_LINE).select(
+            F.lit(None).cast("int").alias("user_id"), "artist_id", "rating")
     user = F.regexp_extract(F.col("_metadata.file_name"), FILE_PATTERN, 1).cast("int")
     return lines.select(user.alias("user_id"), "artist_id", "rating")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from encore.operators import feedback as FB
 from encore.operators import uploads as U
+from encore.sources import feedback_files
 from encore.sources.schemas import LISTEN_EVENTS, RATING_POSTS
 
 LISTENER = "f" * 40
@@ -81,3 +82,11 @@ def test_upload_lines(spark):
     rejected = sorted((r.line_no, r.line) for r in U.rejected_lines(lines).collect())
     assert rejected == [(8, "7.0,2"), (9, "x3,8"), (10, "3,nan"), (11, "3,1e400"),
                         (13, "99999999999,8"), (16, "6,inf")]
+
+
+def test_an_empty_feedback_log_comes_back_empty(spark, scratch):
+    log = spark.createDataFrame([], "user_id int, event_id long, artist_id int, rating double")
+    folder = f"{scratch}/no_feedback_files"
+    assert feedback_files.write_user_files(log, folder) == 0
+    back = feedback_files.read_user_files(spark, folder)
+    assert back.collect() == [] and back.dtypes == log.drop("event_id").dtypes
