@@ -16,7 +16,7 @@ from encore.plans.prepare import prepared, user_ids
 from encore.sources.publish import publish
 from encore.sources.tables import read_table
 
-REFITS = 3
+REFITS = 1      # each one is a full fit; raise it for fresher lists
 
 
 def refit_points(slots: DataFrame, refits: int) -> list[int]:
