@@ -1,11 +1,11 @@
 """Top-k artists per listener.
 
-Ranking every listener against every eligible artist is a dense
-listener-by-artist scoring problem.  Rather than materializing the product
-as rows (a cross join), the eligible artists are collected once, after a
-size check, into a broadcast array; each Arrow batch of listeners is then
-scored against it with numpy and only the k best rows per listener leave
-the task.  When the artists exceed the broadcast bound they are split into
+Rather than materializing every (listener, artist) pair as rows (a cross
+join), the eligible artists are collected once, after a size check, into a
+broadcast array; each Arrow batch of listeners is then ranked against it with
+numpy and only the k best rows per listener leave the task.  By factors, most
+artists need no score: ``inner_product`` visits them from the longest vector
+down and stops where none can enter the list.  When the artists exceed the broadcast bound they are split into
 chunks, each chunk yields its own top k per listener, and a per-listener
 window over at most ``chunks * k`` rows merges them, which is exact.
 
@@ -25,14 +25,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.accumulators import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.config import checkpointed
 from encore.operators.candidates import spread
+from encore.operators.inner_product import LongestFirst
 
 MAX_BROADCAST_ITEMS = 2_000_000
+LISTENERS_PER_SEARCH = 1024
 _CELLS_PER_BLOCK = 1 << 22
 
 
@@ -76,42 +79,41 @@ def _mask_excluded(scores: np.ndarray, excluded, item_ids: np.ndarray) -> None:
     scores[rows[hit], pos[hit]] = -np.inf
 
 
-def _score_block(kind: str, user_ids: np.ndarray, user_feats: np.ndarray | None,
-                 item_ids: np.ndarray, item_feats: np.ndarray | None, list_no: int) -> np.ndarray:
-    if kind == "dot":
-        out = np.zeros((user_feats.shape[0], item_feats.shape[0]), dtype=np.float32)
-        for i in range(user_feats.shape[1]):
-            out += user_feats[:, i:i + 1] * item_feats[None, :, i]
-        return out
+def _stand_in_scores(user_ids: np.ndarray, item_ids: np.ndarray, list_no: int) -> np.ndarray:
     raw = user_ids[:, None] * 31 + item_ids[None, :] * 17 + 101 * list_no
     return np.mod(raw, 1000).astype(np.float64) / 100.0
 
 
-def _ranker(kind: str, k: int, lists: Sequence[int], items_bc, has_exclusions: bool):
+def _ranked_rows(user_ids, list_no: int, artist_ids, scores, rank) -> pd.DataFrame:
+    return pd.DataFrame({
+        "user_id": user_ids.astype(np.int32), "list_no": np.full(rank.size, list_no, dtype=np.int32),
+        "artist_id": artist_ids.astype(np.int32), "score": scores, "rank": rank.astype(np.int32)})
+
+
+def _ranker(kind: str, k: int, lists: Sequence[int], items_bc, has_exclusions: bool, scored_pairs: Accumulator | None):
     def rank_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         item_ids, item_feats = items_bc.value
-        n_items = item_ids.size
-        block = max(1, _CELLS_PER_BLOCK // max(1, n_items))
+        items = LongestFirst(item_ids, item_feats) if kind == "dot" else None
+        block = LISTENERS_PER_SEARCH if kind == "dot" else max(1, _CELLS_PER_BLOCK // max(1, item_ids.size))
         for pdf in batches:
             for start in range(0, len(pdf), block):
                 part = pdf.iloc[start:start + block]
                 uids = part["user_id"].to_numpy(dtype=np.int64)
-                feats = (np.stack(part["features"].to_numpy()).astype(np.float32)
-                         if kind == "dot" else None)
                 excluded = part["excluded"].to_numpy() if has_exclusions else None
+                if kind == "dot":
+                    feats = np.stack(part["features"].to_numpy()).astype(np.float32)
+                    rows, ids, vals, rank, pairs = items.search(feats, k, excluded)
+                    if scored_pairs is not None:
+                        scored_pairs.add(pairs)
+                    for w in lists:
+                        yield _ranked_rows(uids[rows], w, ids, vals, rank)
+                    continue
                 for w in lists:
-                    scores = _score_block(kind, uids, feats, item_ids, item_feats, w)
+                    scores = _stand_in_scores(uids, item_ids, w)
                     if excluded is not None:
                         _mask_excluded(scores, excluded, item_ids)
                     rows, cols, vals, rank = _top_k_block(scores, k)
-                    if rows.size:
-                        yield pd.DataFrame({
-                            "user_id": uids[rows].astype(np.int32),
-                            "list_no": np.full(rows.size, w, dtype=np.int32),
-                            "artist_id": item_ids[cols].astype(np.int32),
-                            "score": vals,
-                            "rank": rank.astype(np.int32),
-                        })
+                    yield _ranked_rows(uids[rows], w, item_ids[cols], vals, rank)
     return rank_batches
 
 
@@ -128,14 +130,16 @@ def _collect_items(items: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray
 
 def top_k_per_user(users: DataFrame, items: DataFrame, k: int, kind: str = "dot",
                    lists: Sequence[int] = (0,),
-                   max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> DataFrame:
+                   max_broadcast_items: int = MAX_BROADCAST_ITEMS,
+                   scored_pairs: Accumulator | None = None) -> DataFrame:
     """Best ``k`` items per user and list.
 
     ``users``: ``user_id`` (plus ``features`` for ``"dot"`` and optionally
     ``excluded``, an array of artist ids never to offer that user).
     ``items``: the eligible ``artist_id`` (plus ``features`` for ``"dot"``).
     Returns ``user_id, list_no, artist_id, score, rank`` with ``score``
-    float for ``"dot"`` and double for ``"stand_in"``.
+    float for ``"dot"`` and double for ``"stand_in"``.  ``scored_pairs``
+    counts the pairs that ``"dot"`` could not rule out by vector length.
     """
     spark = users.sparkSession
     score_type = T.FloatType() if kind == "dot" else T.DoubleType()
@@ -159,7 +163,7 @@ def top_k_per_user(users: DataFrame, items: DataFrame, k: int, kind: str = "dot"
         chunk = items if chunks == 1 else items.where(
             F.pmod(F.col("artist_id"), F.lit(chunks)) == c)
         bc = spark.sparkContext.broadcast(_collect_items(chunk, kind))
-        part = users.mapInPandas(_ranker(kind, k, list(lists), bc, has_exclusions), schema)
+        part = users.mapInPandas(_ranker(kind, k, list(lists), bc, has_exclusions, scored_pairs), schema)
         if chunks > 1:  # one chunk of items is held at a time
             part = checkpointed(part)
             bc.destroy()
