@@ -16,9 +16,12 @@ DataFrame, so results do not change with partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.config import checkpointed
 from encore.functions.expressions import HEX40, scaled_rating
 from encore.operators.numbering import DEFAULT_BUCKET_WIDTH, sequence_numbers
 
@@ -67,48 +70,47 @@ def artist_dictionary(plays: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
 
 
 def encode_plays(plays: DataFrame, users: DataFrame, artists: DataFrame,
-                 broadcast_users: bool = False, broadcast_artists: bool = False) -> DataFrame:
-    """Every play line with ``user_id`` and ``artist_id`` instead of its keys.
+                 broadcast_users: bool = False, broadcast_artists: bool = False,
+                 user_columns: Sequence[str] = ()) -> DataFrame:
+    """Every play line with ``user_id`` and ``artist_id`` instead of its keys,
+    and with ``user_columns`` of ``users``.
 
     Set a ``broadcast_*`` flag only after checking that dictionary's size:
     a broadcast dictionary spares a shuffle of the whole log.
     """
     keyed = plays.withColumn("_akey", artist_key())
-    u = users.select("user_sha1", "user_id")
+    u = users.select("user_sha1", "user_id", *user_columns)
     a = artists.select(F.col("artist_mbid").alias("_akey2"), "artist_id")
     u = F.broadcast(u) if broadcast_users else u
     a = F.broadcast(a) if broadcast_artists else a
     return (keyed.join(u, "user_sha1")
             .join(a, keyed["_akey"].eqNullSafe(a["_akey2"]))
-            .select("line_no", "user_id", "artist_id", "artist_name", "plays"))
+            .select("line_no", "user_id", "artist_id", "artist_name", "plays", *user_columns))
 
 
-def run_heads(encoded: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Lines that start a run: their user differs from the previous line's.
+def run_heads(lines: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, user: str = "user_id") -> DataFrame:
+    """Lines that start a run: their ``user`` differs from the previous line's.
 
-    The previous line in global order is found inside fixed-width buckets of
-    ``line_no``; the first line of a bucket takes the last user of the
-    nearest earlier bucket from a small per-bucket table.
+    Each fixed-width bucket of ``line_no`` is reduced to its own runs in one pass
+    over the lines.  The runs, far fewer than the lines, then merge: a bucket's
+    first run goes on with the last run of the nearest earlier bucket if both
+    have the same user.
     """
-    bucket = F.expr(f"line_no div {int(bucket_width)}")
-    lines = encoded.select("line_no", "user_id", "plays", bucket.alias("_bucket"))
     inside = Window.partitionBy("_bucket").orderBy("line_no")
-    with_prev = lines.withColumn("_prev_user", F.lag("user_id").over(inside)).withColumn(
-        "_first_in_bucket", F.row_number().over(inside) == 1)
-    edges = lines.groupBy("_bucket").agg(F.max_by("user_id", "line_no").alias("_last_user"))
-    edges = edges.select("_bucket", F.lag("_last_user").over(Window.orderBy("_bucket"))
-                         .alias("_carry_user"))
-    resolved = (with_prev.join(edges, "_bucket", "left")
-                .withColumn("_prev", F.when(F.col("_first_in_bucket"), F.col("_carry_user"))
-                            .otherwise(F.col("_prev_user"))))
-    return resolved.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("user_id"))).select(
-        "line_no", "user_id", "plays")
+    runs = (lines.select("line_no", user, "plays", F.expr(f"line_no div {int(bucket_width)}").alias("_bucket"))
+            .withColumn("_previous", F.lag(user).over(inside))
+            .where(F.col("_previous").isNull() | (F.col("_previous") != F.col(user))))
+    runs = checkpointed(runs.select("line_no", user, "plays", "_bucket"))
+    edges = runs.groupBy("_bucket").agg(F.min("line_no").alias("line_no"), F.min_by(user, "line_no").alias("_first"),
+                                        F.max_by(user, "line_no").alias("_last"))
+    before = F.lag("_last").over(Window.orderBy("_bucket"))   # one row per bucket
+    continued = edges.withColumn("_before", before).where(F.col("_before") == F.col("_first"))
+    return runs.join(continued.select("line_no"), "line_no", "left_anti").select("line_no", user, "plays")
 
 
-def run_head_baselines(encoded: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """``user_id, baseline``: plays on the first line of the user's last run."""
-    return (run_heads(encoded, bucket_width).groupBy("user_id")
-            .agg(F.max_by("plays", "line_no").alias("baseline")))
+def run_head_baselines(lines: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, user: str = "user_id") -> DataFrame:
+    """``user, baseline``: plays on the first line of the user's last run."""
+    return run_heads(lines, bucket_width, user).groupBy(user).agg(F.max_by("plays", "line_no").alias("baseline"))
 
 
 def max_baselines(encoded: DataFrame) -> DataFrame:
@@ -137,6 +139,20 @@ def scale_plays(encoded: DataFrame, baseline: str = "run_head",
                     scaled_rating(F.col("plays"), F.col("baseline")).alias("rating")))
 
 
+def encode_and_scale(plays: DataFrame, users: DataFrame, artists: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                     broadcast_users: bool = False, broadcast_artists: bool = False) -> DataFrame:
+    """``encode_plays`` and ``scale_plays`` against run heads in one step.
+
+    Run heads are found by listener key before encoding, so the log is encoded
+    once and a single join brings both a line's ``user_id`` and its baseline.
+    """
+    baselines = run_head_baselines(plays.where("user_sha1 is not null"), bucket_width, "user_sha1")
+    encoded = encode_plays(plays, users.join(baselines, "user_sha1", "left"), artists, broadcast_users,
+                           broadcast_artists, user_columns=["baseline"])
+    return encoded.select("line_no", "user_id", "artist_id", "artist_name", "plays",
+                          scaled_rating(F.col("plays"), F.col("baseline")).alias("rating"))
+
+
 def ratings_from_scaled(scaled: DataFrame) -> DataFrame:
     """Training ratings: a bag of ``user_id, artist_id, rating`` for every
     line with a finite rating; repeated pairs stay repeated."""

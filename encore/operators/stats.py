@@ -9,6 +9,10 @@ from encore.config import MIN_RATINGS
 from encore.operators.numbering import global_rank, group_rank
 
 
+# Sums are exact for ratings of up to twelve decimals.
+RATING_SUM = "decimal(38,12)"
+
+
 def exact_mean(sum_col: F.Column, n_col: F.Column) -> F.Column:
     return (sum_col.cast("double") / n_col.cast("double")).alias("avg_rating")
 
@@ -18,7 +22,7 @@ def rating_sums(ratings: DataFrame) -> DataFrame:
     the mean does not depend on summation order or partitioning."""
     return ratings.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.sum(F.col("rating").cast("decimal(38,2)")).alias("sum_rating"))
+        F.sum(F.col("rating").cast(RATING_SUM)).alias("sum_rating"))
 
 
 def artist_rating_stats(ratings: DataFrame) -> DataFrame:

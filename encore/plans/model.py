@@ -32,6 +32,8 @@ from encore.sources.publish import commit_version, new_version, publish, version
 from encore.sources.tables import read_table
 
 SNAPSHOT = "model_snapshot"
+# Largest artist list (id, name, count) joined to rankings by broadcast.
+MAX_BROADCAST_NAMES = 500_000
 
 
 @dataclass(frozen=True)
@@ -207,7 +209,9 @@ def rank_by_factors(ratings: DataFrame, artist_names: DataFrame, user_factors: D
         users = users.join(listeners.select("user_id"), "user_id", "left_semi")
     users = users.join(C.exclusions(ratings, unrated, eligible), "user_id", "left")
     ranked = top_k_per_user(users, items.select("artist_id", "features"), k, kind="dot")
-    return ranked.join(eligible, "artist_id").select(
+    # Popular artists are in most lists; a broadcast spares a join on so few keys.
+    named = F.broadcast(eligible) if eligible.count() <= MAX_BROADCAST_NAMES else eligible
+    return ranked.join(named, "artist_id").select(
         "user_id", "artist_id", "artist_name", "score", "n_ratings", "rank")
 
 

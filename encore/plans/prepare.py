@@ -8,6 +8,7 @@ new version that replaces the previous one atomically.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from encore.functions import expressions
 from encore.operators import numbering
 from encore.operators import prepare as P
 from encore.sources.publish import (commit_version, current_version, new_version, publish,
-                                    publish, publish_partitioned, version_path)
-from encore.sources.tables import read_table, table_path
+                                    publish_partitioned, version_path)
+from encore.sources.tables import data_files, read_table, table_path
 
 PREPARED = "prepared"
 # Largest dictionary (rows) joined to the play log by broadcast: a few
@@ -52,15 +53,16 @@ _PREPARED: dict[tuple[str, str, str], Prepared] = {}
 _PREPARE_CODE = code_tag(P, numbering, expressions)
 
 
+def scaled_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays = play_log(spark, data_dir)
+    return P.encode_and_scale(plays, P.user_dictionary(plays), P.artist_dictionary(plays))
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of the files under ``path`` and of the preparation code:
-    the file count, an order-independent hash of name, length and
-    modification time (from file metadata only; contents are not read), and
-    a hash of the code that builds the prepared tables."""
-    row = (spark.read.format("binaryFile").load(path)
-           .agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-           .first())
-    return f"{row[0]}:{row[1]}:{_PREPARE_CODE}"
+    """Identity of the files under ``path`` (their names, lengths and
+    modification times) and of the code that builds the prepared tables."""
+    listed = "\n".join(f"{name} {size} {time}" for name, size, time in data_files(spark, path))
+    return f"{hashlib.sha1(listed.encode()).hexdigest()}:{_PREPARE_CODE}"
 
 
 def build_prepared(spark: SparkSession, data_dir: str) -> Prepared:
@@ -82,12 +84,9 @@ def build_prepared(spark: SparkSession, data_dir: str) -> Prepared:
 
     users = write(P.user_dictionary(plays), "users")
     artists = write(P.artist_dictionary(plays), "artists")
-    # Stored dictionaries are counted cheaply; small ones are broadcast, and
-    # so are the per-listener baselines when the listeners are few enough.
-    few_users = users.count() <= MAX_BROADCAST_KEYS
-    encoded = P.encode_plays(plays, users, artists, broadcast_users=few_users,
-                             broadcast_artists=artists.count() <= MAX_BROADCAST_KEYS)
-    scaled = write(P.scale_plays(encoded, broadcast_baselines=few_users), "scaled")
+    # Stored dictionaries are counted cheaply; small ones are broadcast.
+    scaled = write(P.encode_and_scale(plays, users, artists, broadcast_users=users.count() <= MAX_BROADCAST_KEYS,
+                                      broadcast_artists=artists.count() <= MAX_BROADCAST_KEYS), "scaled")
     write(P.ratings_from_scaled(scaled), "ratings")
     write(P.artist_catalog(scaled), "catalog")
     write(P.split_valid_plays(plays)[1], "play_log_rejects")
@@ -168,7 +167,7 @@ def encode_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.scale_plays(encoded_plays(spark, data_dir), baseline="run_head")
+    return scaled_from_log(spark, data_dir)
 
 
 def scaled_plays_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +175,7 @@ def scaled_plays_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = P.ratings_from_scaled(P.scale_plays(encoded_plays(spark, data_dir)))
+    ratings = P.ratings_from_scaled(scaled_from_log(spark, data_dir))
     path = publish(ratings, dataset_root(spark, data_dir), "ratings")
     return spark.read.parquet(path)
 

@@ -17,6 +17,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of every data file under ``path``, in
+    order of path.  The file system is asked directly, without a Spark job."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(files)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(table_path(data_dir, name))
 

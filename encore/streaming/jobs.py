@@ -195,7 +195,7 @@ def stream_feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELTA_SCHEMA = T.StructType([
     T.StructField("artist_id", T.IntegerType()), T.StructField("n_ratings", T.LongType()),
-    T.StructField("sum_rating", T.DecimalType(38, 2))])
+    T.StructField("sum_rating", T.DecimalType(38, 12))])
 
 
 def start_artist_stats(spark: SparkSession, source: str, names: DataFrame, users: DataFrame,

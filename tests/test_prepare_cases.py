@@ -126,3 +126,17 @@ def test_scaling_and_catalog_ignore_input_partitioning(spark, odd):
     base = results(log, 1 << 20)
     shuffled = log.repartition(13, "artist_name").sortWithinPartitions("plays")
     assert results(shuffled, 997) == base
+
+
+def test_scaling_before_and_after_encoding_is_the_same(spark, odd):
+    log = spark.read.parquet(f"{odd}/play_log.parquet")
+    users, artists = P.user_dictionary(log), P.artist_dictionary(log)
+    for width in (7, 1 << 20):
+        together = P.encode_and_scale(log.repartition(5), users, artists, width)
+        apart = P.scale_plays(P.encode_plays(log, users, artists), "run_head", 50)
+        assert sorted(map(str, together.collect())) == sorted(map(str, apart.collect()))
+
+
+def test_means_of_ratings_with_three_decimals(spark):
+    ratings = spark.createDataFrame([(1, 5, 7.125), (2, 5, 0.001)], "user_id int, artist_id int, rating double")
+    assert S.artist_rating_stats(ratings).first() == (5, 2, 3.563)
