@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 TEXT = "__text"
+HASHES = 1 << 52         # hash values told apart when sampling: enough for a few rows of any table
 STEP_BYTES = 2_000_000   # of text handled at a time, whatever the size of Spark's batches
 
 
@@ -26,6 +27,24 @@ def others(df: DataFrame, names: list[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def chosen(share: float, *columns: Column) -> Column:
+    """Whether a row is in a sample of about ``share`` of all rows, decided by a hash of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(HASHES)) < int(share * HASHES)
+
+
+def most_frequent(counts: DataFrame, count_col: str, most: int) -> list[Row]:
+    """The rows of ``counts`` with the largest counts, at most ``most``.
+
+    Rows with equal counts come together or not at all.  How many rows have each
+    count gives the least count that belongs to the result, so only the result is
+    sent to the driver.
+    """
+    sizes = counts.groupBy(F.col(count_col).alias("n")).agg(F.count("*").alias("rows"))
+    so_far = F.sum("rows").over(Window.orderBy(F.desc("n")))   # one row per distinct count
+    least = sizes.select("n", so_far.alias("rows")).where(F.col("rows") <= most).agg(F.min("n")).first()[0]
+    return [] if least is None else counts.where(F.col(count_col) >= least).collect()
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the last column of each holds about ``size`` bytes (or one row)."""
     for batch in batches:

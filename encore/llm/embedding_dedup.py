@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import checkpointed
-from encore.llm.columns import quoted
+from encore.llm.columns import chosen, quoted
 from encore.llm.components import components
 
 LINES = 32
@@ -164,7 +164,7 @@ def _links(distinct: DataFrame, threshold: float) -> DataFrame:
     """Link counts and connecting links among distinct directions of one length."""
     total = distinct.count()
     sample = np.stack([np.frombuffer(r.unit) for r in
-                       distinct.select("unit").orderBy(F.xxhash64("unit")).limit(SAMPLE).collect()])
+                       distinct.select("unit").where(chosen(min(1.0, SAMPLE / total), F.col("unit"))).collect()])
     direction = np.linalg.eigh(sample.T @ sample - len(sample) * np.outer(sample.mean(0), sample.mean(0)))[1][:, -1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

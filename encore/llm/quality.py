@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from encore.config import checkpointed
-from encore.llm.columns import quoted, with_text_columns
+from encore.llm.columns import chosen, quoted, with_text_columns
 
 TRAINING_ROWS = 20_000     # labelled rows that the model is fitted on, about this many at most
 FEATURES = 300             # random Fourier features
@@ -154,9 +154,9 @@ def training_rows(documents: DataFrame, labels: DataFrame, label_col: str, id_co
     """
     known = labels.where(F.col(quoted(label_col)).isNotNull() & ~held_out(F.col(quoted(id_col)), folds))
     share = min(1.0, most / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(F.lit(SEED), F.col(quoted(id_col))), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = chosen.groupBy(id_col).agg(F.max(quoted(label_col)).alias(label_col))
-    return documents.join(F.broadcast(chosen), id_col)
+    sample = known.where(chosen(share, F.lit(SEED), F.col(quoted(id_col))))
+    sample = sample.groupBy(id_col).agg(F.max(quoted(label_col)).alias(label_col))
+    return documents.join(F.broadcast(sample), id_col)
 
 
 def held_out(key, folds: int):

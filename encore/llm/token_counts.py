@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from encore.llm.columns import quoted, slices, texts, with_text_columns
+from encore.config import checkpointed
+from encore.llm.columns import most_frequent, quoted, slices, texts, with_text_columns
 
 BLANK = "▁"                  # how the vocabulary writes a space
 WORD = re.compile(" *[^ ]+| +")
@@ -91,7 +92,7 @@ def frequent_words(df: DataFrame, text_col: str, model: bytes,
 
     counts = (df.select(F.col(quoted(text_col)).cast("string")).mapInArrow(run, "word string, n long")
               .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(words).collect()]
+    top = [r.word for r in most_frequent(checkpointed(counts), "n", words)]
     return dict(zip(top, Counts(model).encode([w[1:] for w in top])))
 
 
