@@ -7,9 +7,9 @@ that a replayed micro-batch changes nothing:
 * ``foreachBatch`` writers put each batch's rows under ``batch_id=<id>`` and
   overwrite exactly that folder, so a retried batch replaces its own output;
 * in the ingestion and statistics streams, redelivered feedback events are
-  dropped by a streaming deduplication on ``event_id`` whose state lives in
-  the checkpoint, so a copy arriving in a later batch is still recognised
-  after a restart;
+  dropped by ``seen.first_deliveries``, whose ranges of seen ids live in the
+  checkpoint, so a copy arriving in a later batch is still recognised after a
+  restart;
 * playlist counters are per-session state of ``applyInPandasWithState``;
   a click at or below a session's last id gets no slot, and is a redelivery
   or, when no slot was written for it, a late click that is kept apart;
@@ -46,6 +46,8 @@ from encore.sources.publish import (commit_version, current_record, is_missing,
                                     version_path)
 from encore.sources.schemas import FEEDBACK_LOG
 from encore.sources.tables import read_stream_table
+from encore.streaming import seen
+from encore.streaming.seen import first_deliveries
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -108,9 +110,10 @@ def clicks(events: DataFrame) -> DataFrame:
 
 
 def deduplicated_clicks(events: DataFrame) -> DataFrame:
-    """Like/dislike clicks with redeliveries removed across batches.  Every
-    seen ``event_id`` stays in state: exact for any arrival order."""
-    return clicks(events).dropDuplicates(["event_id"])
+    """Like/dislike clicks, each once, whenever copies of it arrive."""
+    rating = F.when(F.col("action").isin("like", "dislike"), FB.click_rating())
+    once = first_deliveries(events.select("event_id", "user_sha1", "artist_name", rating.alias("rating")), "event_id")
+    return once.where("rating is not null")
 
 
 # -- feedback ingestion --------------------------------------------------------
@@ -206,7 +209,7 @@ def start_artist_stats(spark: SparkSession, source: str, names: DataFrame, users
                                                   max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        resolved = FB.resolved_events(batch, names, users)
+        resolved = FB.resolve(batch, names, users).where("reason is null")
         _write_batch(S.rating_sums(resolved), f"{out}/deltas", batch_id)
 
     return _run(rated.writeStream.foreachBatch(process), f"{out}/_checkpoint", trigger)
@@ -405,4 +408,4 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out}/lists", REFRESH_SCHEMA)
 
 
-_STREAM_CODE = code_tag(sys.modules[__name__], FB, U, S)
+_STREAM_CODE = code_tag(sys.modules[__name__], seen, FB, U, S)
