@@ -21,3 +21,14 @@ def fold_text(text: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def ascii_fold(words: pd.Series) -> pd.Series:
     return words.map(fold_text)
+
+
+def label(word: str) -> str:
+    """The lower-case ASCII form of a word, or the word itself if nothing is left of it."""
+    return fold_text(word).lower() or word
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def distinct_labels(words: pd.Series) -> pd.Series:
+    """The different labels of each row's words, in order of appearance."""
+    return words.map(lambda row: None if row is None else list(dict.fromkeys(map(label, row))))

@@ -10,6 +10,7 @@ from encore.config import dataset_root
 from encore.functions.expressions import sha1_hex
 from encore.operators import stats as S
 from encore.operators import tracks as TR
+from encore.operators import welcome as W
 from encore.plans.prepare import MAX_BROADCAST_KEYS, catalog, prepared, training_ratings
 from encore.sources import roundtrip
 from encore.sources.publish import new_version, publish, read_current, version_path
@@ -58,6 +59,23 @@ def artist_popularity_by_country(spark: SparkSession, data_dir: str) -> DataFram
     return S.popularity_by_country(ready.table(spark, "scaled").where(F.col("plays") >= 0), countries)
 
 
+def welcome_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first playlist for every account without play history: what is popular
+    in its market, with tracks that can be played there."""
+    ready = prepared(spark, data_dir)
+    new = pseudonymize_accounts(spark, data_dir).join(ready.table(spark, "users"), "user_sha1", "left_anti")
+    accounts = read_table(spark, data_dir, "accounts").join(new, "account_id", "left_semi").select("account_id", "country")
+    keys = ready.table(spark, "artists").where("artist_mbid is not null").select("artist_id", "artist_mbid")
+    tracks = W.market_tracks(read_table(spark, data_dir, "top_tracks")).join(keys, "artist_mbid")
+    by_country = artist_popularity_by_country(spark, data_dir).join(tracks, ["country", "artist_id"])
+    overall = S.artist_popularity(ready.table(spark, "ratings")).join(
+        resolve_track(spark, data_dir).where("track_id is not null"), "artist_id")
+    columns = ["rank", "artist_id", "track_id"]
+    lists = W.welcome_playlists(accounts, by_country.select("country", *columns), overall.select(*columns))
+    return lists.join(ready.table(spark, "catalog"), "artist_id", "left").select(
+        "account_id", "rank", "artist_id", "artist_name", "track_id")
+
+
 def export_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training ratings as a headerless CSV folder; read it back."""
     folder = version_path(dataset_root(spark, data_dir), "ratings_csv", new_version())

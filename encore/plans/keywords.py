@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import dataset_root
+from encore.operators import genres
 from encore.operators import keywords as K
 from encore.plans.prepare import prepared
 from encore.sources import roundtrip
@@ -42,6 +43,12 @@ def listener_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.listener_bubbles(favorite_keywords(spark, data_dir))
 
 
+def artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label that listeners tag each artist with most."""
+    artists = prepared(spark, data_dir).table(spark, "artists")
+    return genres.artist_genres(artists, read_table(spark, data_dir, "tag_lines"))
+
+
 def scan_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tag text as a plain UTF-8 text folder, one line per row,
     and read the folder back as lines."""

@@ -92,12 +92,14 @@ def block_counts(n_ratings: int, ratings_per_block: int = 100_000) -> dict:
 def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
                  artist_names: DataFrame, name: str = SNAPSHOT,
                  stored_ratings: str | None = None, stored_catalog: str | None = None,
-                 add_tables: Callable[[Snapshot], None] | None = None) -> Snapshot:
+                 add_tables: Callable[[Snapshot], None] | None = None,
+                 parameters: dict | None = None) -> Snapshot:
     """Fit on ``ratings`` and publish stats, model and a manifest of the
     ratings and catalog used; ``add_tables`` may write more tables into the
     snapshot's path before it becomes current.  Tables already stored (``stored_ratings``,
     ``stored_catalog``) are referenced, not copied; others are written into
-    the snapshot first, so the model is always fitted on stored data."""
+    the snapshot first, so the model is always fitted on stored data.
+    ``parameters`` of the model replace the published ones."""
     ensure_checkpoint_dir(spark)
     root = dataset_root(spark, data_dir)
     version = new_version()
@@ -111,7 +113,7 @@ def fit_snapshot(spark: SparkSession, data_dir: str, ratings: DataFrame,
     stored = spark.read.parquet(stored_ratings)
     S.artist_rating_stats(stored).write.mode("overwrite").parquet(f"{base}/stats")
     stored = stored.cache()
-    model = als(**block_counts(stored.count())).fit(stored)
+    model = als(**block_counts(stored.count()), **(parameters or {})).fit(stored)
     model.write().overwrite().save(f"{base}/model")
     stored.unpersist()
     _FITTED[base.rsplit("/v=", 1)[0]] = (base, model)
@@ -270,16 +272,14 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str, k: int = LIST_SIZE
     return rank_listeners(spark, snap, k)
 
 
-def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out ratings with ``(7u + 13a) mod 5 = 0``, fit on the rest and
-    report the error on held-out rows that both factors cover."""
-    ensure_checkpoint_dir(spark)
-    ratings = training_ratings(spark, data_dir)
-    held = F.pmod(F.col("user_id").cast("long") * 7 + F.col("artist_id").cast("long") * 13, F.lit(5)) == 0
-    train_rows = ratings.where(~held).cache()
-    model = als(**block_counts(train_rows.count())).fit(train_rows)
-    train_rows.unpersist()
-    scored = model.setColdStartStrategy("nan").transform(ratings.where(held))
+def held_out() -> Column:
+    """Whether a rating is kept from training to measure the model: ``(7u + 13a) mod 5 = 0``."""
+    return F.pmod(F.col("user_id").cast("long") * 7 + F.col("artist_id").cast("long") * 13, F.lit(5)) == 0
+
+
+def holdout_error(model: ALSModel, held: DataFrame) -> DataFrame:
+    """``n_heldout, n_scored, rmse``: the error on the rows of ``held`` that both factors cover."""
+    scored = model.setColdStartStrategy("nan").transform(held)
     covered = ~F.isnan("score")
     return scored.agg(
         F.count(F.lit(1)).alias("n_heldout"),
@@ -287,6 +287,16 @@ def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.avg(F.when(covered, F.pow(F.col("rating") - F.col("score"), 2)))).alias("rmse"))
 
 
+def model_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit without the held-out ratings and report the error on them."""
+    ensure_checkpoint_dir(spark)
+    ratings = training_ratings(spark, data_dir)
+    train_rows = ratings.where(~held_out()).cache()
+    model = als(**block_counts(train_rows.count())).fit(train_rows)
+    train_rows.unpersist()
+    return holdout_error(model, ratings.where(held_out()))
+
+
 def agreement(scored: DataFrame) -> DataFrame:
     """``user_id, n_liked, n_disliked, agreement`` from ``user_id, liked,
     score`` rows: the share of a listener's (liked, disliked) combinations in
