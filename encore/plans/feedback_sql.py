@@ -46,6 +46,20 @@ UPSERT_RATINGS_SQL = "WITH" + FEEDBACK_CTE + """
 SELECT user_id, artist_id, arg_max(rating, event_id) AS rating, max(event_id) AS last_event_id
 FROM resolved GROUP BY user_id, artist_id"""
 
+WEEKLY_CHARTS_SQL = "WITH" + FEEDBACK_CTE + """,
+likes AS (
+  SELECT DISTINCT CAST(date_trunc('week', e.event_ts) AS DATE) AS week_start, r.artist_id, r.user_id
+  FROM resolved r JOIN listen_events e ON e.event_id = r.event_id WHERE r.rating = 8
+),
+counted AS (SELECT week_start, artist_id, count(*) AS n_listeners FROM likes GROUP BY ALL),
+charts AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY n_listeners DESC, artist_id) AS INTEGER) AS rank
+  FROM counted
+)
+SELECT c.week_start, c.artist_id, k.artist_name, c.n_listeners, c.rank, b.rank AS previous_rank
+FROM charts c JOIN catalog k ON k.artist_id = c.artist_id
+LEFT JOIN charts b ON b.artist_id = c.artist_id AND b.week_start = c.week_start - 7"""
+
 PLAYLIST_SLOTS_SQL = """
 WITH clicks AS (
   SELECT DISTINCT event_id, user_sha1, session_id FROM listen_events

@@ -11,6 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, run_sql
 from encore.plans import feedback_sql
+from encore.streaming import charts
 from encore.streaming import jobs as S
 
 
@@ -106,6 +107,20 @@ def test_artist_stats_restart(spark, small, staged):
     assert_same_rows(got, run_sql(small, feedback_sql.STATS_WITH_FEEDBACK_SQL))
 
 
+def test_weekly_charts_with_late_likes(spark, small, staged):
+    base, files, source = staged
+    out = os.path.join(base, "out")
+    names, users = S._lookups(spark, small)
+    for arrived in ([files[0], files[3]], [files[1]], [files[2]]):   # later weeks first
+        _arrive(arrived, source)
+        charts.start_weekly_charts(spark, source, names, users, out).awaitTermination()
+    got, expected = charts.weekly_charts(spark, out, names).toPandas(), run_sql(small, feedback_sql.WEEKLY_CHARTS_SQL)
+    for found in (got, expected):
+        found["week_start"] = found["week_start"].astype(str).str[:10]
+    assert_same_rows(got, expected)
+    assert got["previous_rank"].notna().any()
+
+
 def test_rating_posts_restart(spark, small, scratch):
     table = pq.read_table(os.path.join(small, "rating_posts.parquet")).sort_by("post_id")
     base = os.path.join(scratch, "stream-uploads")
