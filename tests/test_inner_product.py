@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from encore.operators import ranking
 from encore.operators.inner_product import LongestFirst
-from encore.operators.ranking import top_k_per_user
+from encore.operators.ranking import Cycle, top_k_per_user
 
 
 def brute_force(queries, ids, vectors, k, excluded):
@@ -51,3 +52,28 @@ def test_short_vectors_need_no_score(spark):
     scored = spark.sparkContext.accumulator(0)
     assert top_k_per_user(users, items, 21, scored_pairs=scored).count() == 50 * 21
     assert 0 < scored.value < 0.1 * 50 * 20_000
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_stand_in_lists_equal_scoring_every_pair(seed):
+    rng = np.random.default_rng(seed)
+    ids = np.unique(rng.integers(0, 5000, size=int(rng.integers(0, 3000)) if seed else 0))
+    users, k, w = rng.integers(0, 10**6, size=30), int(rng.integers(1, 25)), int(rng.integers(0, 4))
+    excluded = np.empty(30, dtype=object)
+    for u in range(1, 30):
+        excluded[u] = rng.choice(5000, size=int(rng.integers(0, 2 ** (u % 12))), replace=False)
+    rows, artists, scores, ranks = Cycle(ids).search(users, k, excluded, w)
+    expected = []
+    for u, user in enumerate(users.tolist()):
+        free = np.setdiff1d(ids, [] if excluded[u] is None else excluded[u]).tolist()
+        best = sorted((-((31 * user + 17 * a + 101 * w) % 1000) / 100, a) for a in free)[:k]
+        expected += [(u, a, -s, rank) for rank, (s, a) in enumerate(best, start=1)]
+    assert sorted(zip(rows.tolist(), artists.tolist(), scores.tolist(), ranks.tolist())) == sorted(expected)
+
+
+def test_finding_a_stand_in_list_does_not_score_all_artists(monkeypatch):
+    cells = []
+    best = ranking._top_k_block
+    monkeypatch.setattr(ranking, "_top_k_block", lambda scores, k: cells.append(scores.size) or best(scores, k))
+    rows, *_ = Cycle(np.arange(100_000)).search(np.arange(50), 21, None, 0)
+    assert len(rows) == 50 * 21 and sum(cells) <= 50 * 100
