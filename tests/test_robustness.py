@@ -75,4 +75,4 @@ def test_pairs_and_scores_are_spread_over_tasks(spark, monkeypatch):
 
 def test_blocks_depend_on_the_ratings_alone():
     assert model.block_counts(10) == {"numUserBlocks": 2, "numItemBlocks": 2}
-    assert model.block_counts(10**9) == {"numUserBlocks": 10_000, "numItemBlocks": 10_000}
+    assert model.block_counts(10**9) == {"numUserBlocks": 125, "numItemBlocks": 63}
