@@ -140,3 +140,13 @@ def test_scaling_before_and_after_encoding_is_the_same(spark, odd):
 def test_means_of_ratings_with_three_decimals(spark):
     ratings = spark.createDataFrame([(1, 5, 7.125), (2, 5, 0.001)], "user_id int, artist_id int, rating double")
     assert S.artist_rating_stats(ratings).first() == (5, 2, 3.563)
+
+
+def test_scaling_by_the_largest_count_encodes_the_log_once(spark):
+    log = spark.createDataFrame([*LINES, (9, None, "mx", "No listener", 900)], PLAY_LOG)
+    users, artists = P.user_dictionary(log), P.artist_dictionary(log)
+    once = P.encode_and_scale(log, users, artists, baseline="max")
+    apart = P.scale_plays(P.encode_plays(log, users, artists), "max")
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, apart.collect()), key=str)
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (once, apart)]
+    assert joins[0] < joins[1]
