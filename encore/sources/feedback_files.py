@@ -79,7 +79,8 @@ def read_user_files(spark: SparkSession, folder: str) -> DataFrame:
     """``user_id, artist_id, rating`` from every ``user_<id>.file`` in ``folder``;
     no rows if there is none, as after writing an empty log."""
     try:
-        lines = spark.read.schema(FEEDBACK_LOG_LINE).csv(f"{folder}/user_*.file")
+        # The folder is one path to list; a pattern in the path would make each file one.
+        lines = spark.read.schema(FEEDBACK_LOG_LINE).option("pathGlobFilter", "user_*.file").csv(folder)
     except AnalysisException as error:
         if not is_missing(error):
             raise

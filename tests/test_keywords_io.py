@@ -102,3 +102,14 @@ def test_feedback_files_round_trip(spark, scratch):
     assert sorted(os.listdir(folder)) == ["user_1.file", "user_2.file", "user_30.file"]
     back = sorted(map(tuple, feedback_files.read_user_files(spark, folder).collect()))
     assert back == [(1, 10, 8.0), (1, 10, 8.0), (2, 3, 2.0), (30, 1, 8.0)]
+
+
+def test_feedback_files_are_listed_without_a_job(spark, scratch):
+    log = spark.range(40).selectExpr("int(id) user_id", "id event_id", "int(id) artist_id", "8.0D rating")
+    folder = os.path.join(scratch, "many_feedback_files")
+    feedback_files.write_user_files(log, folder)
+    spark.sparkContext.setJobGroup("listing", "reading feedback files")
+    back = feedback_files.read_user_files(spark, folder)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not started and back.count() == 40
