@@ -102,6 +102,12 @@ def test_merge_lists_case(spark):
     assert [(r.artist_id, r.score) for r in dedup] == [(10, 9.0), (11, 7.0), (12, 6.0)]
 
 
+def test_lists_are_merged_with_one_shuffle(spark, capsys):
+    ranked = spark.createDataFrame([(1, 5, 2.0, 0), (1, 5, 3.0, 1)], "user_id int, artist_id int, score double, list_no int")
+    merge_ranked_lists(ranked, 3, dedupe=True).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_planted_low_rank_quality(spark):
     rows = [(u, a, 8.0 if u % 4 == a % 4 else 2.0) for u in range(200) for a in range(80)]
     df = spark.createDataFrame(rows, "user_id int, artist_id int, rating double")
