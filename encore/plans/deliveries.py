@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from encore.functions.expressions import scaled_rating
 from encore.operators import prepare as P
 from encore.operators.numbering import sequence_numbers
-from encore.plans.prepare import MAX_BROADCAST_KEYS
+from encore.plans.prepare import small_dictionaries
 from encore.sources.publish import commit_version, committed_versions, new_version, version_path
 
 SCHEMAS = {
@@ -98,8 +98,7 @@ def apply_delivery(spark: SparkSession, root: str, plays: DataFrame, name: str =
     write(_extended(before.stored("users"), users, "user_sha1", "user_id"), "users")
     write(_extended(before.stored("artists"), artists, "artist_mbid", "artist_id"), "artists")
     users, artists = after.stored("users"), after.stored("artists")
-    write(P.encode_plays(plays, users, artists, users.count() <= MAX_BROADCAST_KEYS,
-                         artists.count() <= MAX_BROADCAST_KEYS), "lines")
+    write(P.encode_plays(plays, users, artists, **small_dictionaries(users.count(), artists.count())), "lines")
 
     lines = spark.read.schema(SCHEMAS["lines"]).parquet(f"{after.parts[-1]}/lines")
     heads = P.run_heads(lines)

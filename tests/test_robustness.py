@@ -76,3 +76,12 @@ def test_pairs_and_scores_are_spread_over_tasks(spark, monkeypatch):
 def test_blocks_depend_on_the_ratings_alone():
     assert model.block_counts(10) == {"numUserBlocks": 2, "numItemBlocks": 2}
     assert model.block_counts(10**9) == {"numUserBlocks": 125, "numItemBlocks": 63}
+
+
+def test_broadcast_dictionaries_share_one_bound(spark, small, monkeypatch):
+    for users, artists, expected in ((1_100_000, 300_000, (True, True)), (1_900_000, 1_900_000, (True, False)),
+                                     (7_000_000, 1_900_000, (False, True)), (7_000_000, 2_100_000, (False, False))):
+        assert tuple(prepare.small_dictionaries(users, artists).values()) == expected
+    rows = sorted(prepare.prepare_dataset(spark, small).collect())
+    monkeypatch.setattr(prepare, "MAX_BROADCAST_KEYS", 0)
+    assert sorted(prepare.prepare_dataset(spark, small).collect()) == rows
