@@ -22,6 +22,15 @@ def test_tuning_agrees_with_the_holdout_error(spark, small):
     assert abs(rows[1].rmse - alone.rmse) < 1e-6 and rows[1].n_scored == alone.n_scored
 
 
+def test_tuning_removes_what_earlier_fits_left(spark, small):
+    def stored():
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet().toString().strip("[]").split(", "))
+
+    before = stored()
+    evaluation.tune_model(spark, small, ranks=(2, 3), regularizations=(0.2, 0.8))
+    assert len(stored() - before) <= 6  # each of the five fits leaves three tables of vectors
+
+
 def test_hits_are_counted_once_per_pair(spark):
     pairs = "user_id int, artist_id int"
     liked = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 12)], pairs)
