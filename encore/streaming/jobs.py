@@ -89,7 +89,8 @@ def _read_batches(spark: SparkSession, folder: str, schema: T.StructType,
                                               if with_batch else []))
         return spark.createDataFrame([], empty)
     newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(newest, ["batch_id", "attempt"], "left_semi").select(*columns)
+    # One row per batch; a shuffle join would bring all rows of a batch into one task.
+    return rows.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi").select(*columns)
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:

@@ -150,3 +150,21 @@ def test_batches_from_two_runs_are_read_once(spark, scratch, monkeypatch):
         "attempt=00000000000000000001-aaaaaaaa", "attempt=00000000000000000002-bbbbbbbb"]
     got = sorted(map(tuple, S._read_batches(spark, folder, S.LOG_SCHEMA, with_batch=True).collect()))
     assert got == [(1, 2, 3, 8.0, 0), (1, 2, 3, 8.0, 1), (4, 5, 6, 2.0, 0)]
+
+
+def test_a_large_batch_is_read_by_many_tasks(spark, scratch):
+    """However large a batch is, its rows are not gathered to find the newest attempt."""
+    folder = os.path.join(scratch, "one-batch")
+    S._write_batch(spark.range(0, 4_000, 1, 4).withColumnRenamed("id", "event_id"), folder, 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "1024"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = S._read_batches(spark, folder, S.T.StructType([S.SLOT_SCHEMA["event_id"]]))
+        tasks = rows.withColumn("task", S.F.spark_partition_id()).toPandas()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(tasks["event_id"]) == list(range(4_000))
+    assert tasks["task"].nunique() >= 4
