@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 
 import pytest
 
@@ -78,3 +79,14 @@ def test_lists_follow_feedback_and_every_click_is_kept(spark, small):
             assert row.artist_id == ranked.get((row.user_id, version, row.slot + 1))
             assert row.artist_name == names.get(row.artist_id)
     assert any(r.track_id for r in rows if r.n)
+
+
+def test_models_are_fitted_side_by_side(spark, small, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+    lists = spark.createDataFrame([(1, 10, "ten", 1.0, 30, 1)],
+                                  "user_id int, artist_id int, artist_name string, score float, n_ratings long, rank int")
+    monkeypatch.setattr(playlist, "current_snapshot", lambda *args: both.wait() and None)
+    monkeypatch.setattr(playlist, "fit_snapshot", lambda *args, **options: both.wait() and None)
+    monkeypatch.setattr(playlist, "rank_listeners", lambda *args, **options: lists)
+    got = playlist.ranked_lists(spark, small, positions(spark, [(e, 1, 1) for e in range(100, 140)]), refits=1)
+    assert sorted((r.valid_from, r.artist_id) for r in got.collect()) == [(100, 10), (120, 10)]
